@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions import blank_to_null, is_int32_text, trim_spaces
+from tunelake.functions import blank_to_null, is_int32_text, match_text, round_match_key, trim_spaces
 from tunelake.operators.quality import key_report
-from tunelake.plans.star import EVENT_KEY, MATCH_KEY, identified_plays, song_catalog
-from tunelake.functions import match_text, round_match_key
+from tunelake.plans.star import CLEAN_PLAY_KEYS_SQL, EVENT_KEY, MATCH_KEY, identified_plays, song_catalog
 
 
 def raw_key_profile(song_records: DataFrame, listen_events: DataFrame) -> DataFrame:
@@ -113,3 +112,78 @@ def user_id_cast_audit(events: DataFrame) -> DataFrame:
 def songplay_id_collisions(songplays: DataFrame) -> DataFrame:
     agg = songplays.groupBy("songplay_id").agg(F.count(F.lit(1)).alias("plays"))
     return agg.where(F.col("plays") >= 2)
+
+
+# Reference SQL (DuckDB dialect, feed tables as views).
+RAW_KEY_PROFILE_SQL = """
+SELECT 'song_records.song_id' AS "check", count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT song_id FROM song_records)) AS duplicate_keys,
+  count(*) FILTER (WHERE song_id IS NULL) AS null_keys
+FROM song_records
+UNION ALL
+SELECT 'song_records.artist_id', count(*),
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT artist_id FROM song_records)),
+  count(*) FILTER (WHERE artist_id IS NULL)
+FROM song_records
+UNION ALL
+SELECT 'listen_events.event_key', count(*),
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT userId, sessionId, itemInSession, ts FROM listen_events)),
+  count(*) FILTER (WHERE userId IS NULL OR sessionId IS NULL OR itemInSession IS NULL OR ts IS NULL)
+FROM listen_events"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH k AS (
+  SELECT userId, sessionId, itemInSession, ts, source_file, count(*) AS n
+  FROM listen_events GROUP BY ALL),
+f AS (
+  SELECT *, min(source_file) OVER (PARTITION BY userId, sessionId, itemInSession, ts) AS first_file FROM k)
+SELECT source_file, sum(n)::BIGINT AS rows, count(*) AS distinct_keys,
+  coalesce(sum(n) FILTER (WHERE source_file > first_file), 0)::BIGINT AS repeats_earlier
+FROM f GROUP BY 1"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (
+  SELECT CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS day,
+         CAST(make_timestamp(ts * 1000) AS DATE) AS event_day
+  FROM listen_events)
+SELECT day, count(*) AS rows, count(*) FILTER (WHERE event_day < day) AS late_rows,
+  CAST(coalesce(max(date_diff('day', event_day, day)) FILTER (WHERE event_day < day), 0) AS INTEGER)
+    AS max_delay_days
+FROM e GROUP BY 1"""
+
+CATALOG_CONFLICTS_SQL = """
+SELECT song_id, count(*) AS records,
+  count(DISTINCT (title, artist_id, year, duration)) AS versions
+FROM song_records WHERE song_id IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT (title, artist_id, year, duration)) >= 2"""
+
+ARTIST_ATTRIBUTE_CONFLICTS_SQL = """
+WITH a AS (
+  SELECT artist_id, trim(artist_name, ' ') AS name,
+    CASE WHEN trim(artist_location, ' ') <> '' THEN trim(artist_location, ' ') END AS location
+  FROM song_records WHERE artist_id IS NOT NULL)
+SELECT artist_id, count(DISTINCT name) AS names, count(DISTINCT location) AS locations
+FROM a GROUP BY 1 HAVING count(DISTINCT name) > 1 OR count(DISTINCT location) > 1"""
+
+SESSION_INTEGRITY_REPORT_SQL = """
+SELECT sessionId AS session_id, count(DISTINCT trim(userId, ' ')) AS user_ids, count(*) AS events
+FROM listen_events
+WHERE sessionId IS NOT NULL AND trim(coalesce(userId, ''), ' ') <> ''
+GROUP BY 1 HAVING count(DISTINCT trim(userId, ' ')) >= 2"""
+
+FEED_FILE_INVENTORY_SQL = """
+SELECT source_file, count(*) AS rows, count(DISTINCT sessionId) AS sessions,
+  make_timestamp(min(ts) * 1000) AS first_event, make_timestamp(max(ts) * 1000) AS last_event
+FROM listen_events GROUP BY 1"""
+
+USER_ID_CAST_AUDIT_SQL = """
+SELECT userId, count(*) AS events
+FROM listen_events
+WHERE page = 'NextSong' AND trim(coalesce(userId, ''), ' ') <> ''
+  AND NOT (regexp_full_match(trim(userId, ' '), '[+-]?[0-9]+')
+           AND TRY_CAST(trim(userId, ' ') AS INTEGER) IS NOT NULL)
+GROUP BY 1"""
+
+SONGPLAY_ID_COLLISIONS_SQL = "WITH " + CLEAN_PLAY_KEYS_SQL + """
+SELECT sha256(concat_ws('|', user_id, sessionId, ts)) AS songplay_id, count(*) AS plays
+FROM plays GROUP BY 1 HAVING count(*) >= 2"""

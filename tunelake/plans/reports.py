@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions import trim_spaces
 from tunelake.operators.sequence import sequence_neighbors
+from tunelake.plans.star import CLEAN_PLAY_KEYS_SQL
 
 
 def _in_month(year: int, month: int) -> Column:
@@ -348,3 +349,75 @@ def plays_by_release_decade(songplays: DataFrame, songs: DataFrame) -> DataFrame
 
 def songs_by_year(songs: DataFrame) -> DataFrame:
     return songs.groupBy("year").agg(F.count(F.lit(1)).alias("songs"))
+
+
+# Reference SQL (DuckDB dialect) for the reports whose result does not depend
+# on which repeat delivery of a play is kept.
+_WITH = "WITH " + CLEAN_PLAY_KEYS_SQL
+
+DAILY_ACTIVE_USERS_SQL = _WITH + """
+SELECT CAST(start_time AS DATE) AS day, count(DISTINCT user_id) AS listeners, count(*) AS plays
+FROM plays WHERE start_time IS NOT NULL GROUP BY 1"""
+
+MONTHLY_ACTIVE_USERS_SQL = _WITH + """
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
+  count(DISTINCT user_id) AS listeners, count(*) AS plays
+FROM plays WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+
+PLAYS_BY_HOUR_WEEKDAY_SQL = _WITH + """
+SELECT CAST(isodow(start_time) - 1 AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
+  count(*) AS plays
+FROM plays WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+
+PLAYS_PER_USER_MONTH_SQL = _WITH + """
+SELECT user_id, CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
+  count(*) AS plays
+FROM plays GROUP BY 1, 2, 3"""
+
+SESSION_SUMMARY_SQL = _WITH + """
+SELECT sessionId AS session_id, min(user_id) AS user_id, count(*) AS plays,
+  min(start_time) AS first_play, max(start_time) AS last_play,
+  (epoch_us(max(start_time)) - epoch_us(min(start_time))) / 1e6 AS length_s
+FROM plays WHERE sessionId IS NOT NULL GROUP BY 1"""
+
+NEW_LISTENERS_BY_MONTH_SQL = _WITH + """
+, firsts AS (SELECT user_id, min(start_time) AS f FROM plays
+             WHERE user_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1)
+SELECT CAST(year(f) AS INTEGER) AS year, CAST(month(f) AS INTEGER) AS month, count(*) AS new_listeners
+FROM firsts GROUP BY 1, 2"""
+
+RETENTION_COHORTS_SQL = _WITH + """
+, p AS (SELECT user_id, start_time FROM plays WHERE user_id IS NOT NULL AND start_time IS NOT NULL)
+, firsts AS (SELECT user_id, min(start_time) AS f FROM p GROUP BY 1)
+SELECT CAST(year(f) AS INTEGER) AS cohort_year, CAST(month(f) AS INTEGER) AS cohort_month,
+  CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
+  count(DISTINCT p.user_id) AS listeners
+FROM p JOIN firsts USING (user_id) GROUP BY 1, 2, 3, 4"""
+
+CHURNED_USERS_SQL = _WITH + """
+, c AS (
+  SELECT CAST(trim(userId, ' ') AS INTEGER) AS user_id, make_timestamp(min(ts) * 1000) AS cancelled_at
+  FROM listen_events
+  WHERE page = 'Cancel Confirm' AND ts IS NOT NULL
+    AND regexp_full_match(trim(userId, ' '), '[+-]?[0-9]+')
+    AND TRY_CAST(trim(userId, ' ') AS INTEGER) IS NOT NULL
+  GROUP BY 1)
+SELECT c.user_id, c.cancelled_at,
+  (SELECT count(*) FROM plays p WHERE p.user_id = c.user_id AND p.start_time < c.cancelled_at) AS plays_before
+FROM c"""
+
+_EVENTS = """
+events AS (
+  SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
+    method, page, registration, sessionId, song, status, ts, userAgent, userId
+  FROM listen_events)"""
+
+PAGE_VIEWS_BY_DAY_SQL = "WITH " + _EVENTS + """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, page, count(*) AS events,
+  count(DISTINCT CASE WHEN trim(userId, ' ') <> '' THEN trim(userId, ' ') END) AS users
+FROM events WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+AUTH_TRAFFIC_BY_DAY_SQL = "WITH " + _EVENTS + """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, auth, count(*) AS events,
+  count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM events WHERE ts IS NOT NULL GROUP BY 1, 2"""

@@ -232,3 +232,24 @@ def build_star(
     if persist:
         songplays = songplays.persist()
     return Star(songs, artists, plays, users, time_df, songplays)
+
+
+# Reference SQL (DuckDB dialect, feed tables as views) for the parts of the
+# clean plays that do not depend on which repeat delivery is kept: the event
+# key and the typed user and time.
+CLEAN_PLAY_KEYS_SQL = """
+plays AS (
+  SELECT DISTINCT userId, sessionId, itemInSession, ts,
+    CASE WHEN regexp_full_match(trim(userId, ' '), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(userId, ' ') AS INTEGER) END AS user_id,
+    make_timestamp(ts * 1000) AS start_time
+  FROM listen_events
+  WHERE page = 'NextSong' AND trim(coalesce(userId, ''), ' ') <> ''
+)"""
+
+DIM_TIME_SQL = "WITH " + CLEAN_PLAY_KEYS_SQL + """
+SELECT DISTINCT start_time,
+  CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+  CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+  CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday
+FROM plays"""
