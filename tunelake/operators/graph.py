@@ -67,7 +67,7 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-11,
+    tol: float = 1e-12,
     block: int = 10,
     max_steps: int = 5000,
 ) -> DataFrame:
@@ -75,10 +75,15 @@ def pagerank(
 
     Teleport is uniform, out-edges are followed in proportion to weight and
     nodes without out-edges spread their rank uniformly, so ranks sum to 1.
-    Each step's rank held by dangling nodes is one scalar aggregate of the
-    cached state; the next state is built from the current one exactly once,
-    so plans grow linearly within a block and are cut by a checkpoint after
-    it.  Iteration stops when a block's total change (L1) is below ``tol``.
+
+    With uniform teleport and uniform redistribution of dangling rank, the
+    rank vector is proportional to the fixed point of
+    ``x = damping * P'x + 1/n`` where dangling nodes simply send nothing.
+    That iteration needs no global sum per step, so a block of steps is one
+    lazy plan that reads the previous state once; the state is checkpointed
+    after each block, and a single normalisation at the end gives ranks that
+    sum to 1.  Iteration stops when a block changes the normalised ranks by
+    less than ``tol`` in total (L1).
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
@@ -88,36 +93,32 @@ def pagerank(
     trans = cut_lineage(
         edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
     )
-    flagged = cut_lineage(
-        nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    )
-    base = (1.0 - damping) / n
-    ranks = cut_lineage(flagged.withColumn("rank", F.lit(1.0 / n)))
+    x = cut_lineage(nodes.withColumn("x", F.lit(1.0 / n)))
 
-    def step(r: DataFrame, dmass: float) -> DataFrame:
-        contrib = trans.join(r.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("rank")).alias("c")
+    def step(cur: DataFrame) -> DataFrame:
+        contrib = trans.join(cur.select(F.col("node").alias("src"), "x"), "src").groupBy("dst").agg(
+            F.sum(F.col("p") * F.col("x")).alias("c")
         )
-        nxt = flagged.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-        rank = F.lit(base + damping * dmass / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-        return nxt.select("node", "has_out", rank.alias("rank"))
+        nxt = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+        return nxt.select("node", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
 
-    held: list[DataFrame] = []
+    total = float(x.agg(F.sum("x")).first()[0])
     done = 0
     while done < max_steps:
-        r = ranks
+        cur = x
         for _ in range(block):
-            dmass = r.where(~F.col("has_out")).agg(F.sum("rank").alias("m")).first()["m"] or 0.0
-            r = step(r, dmass).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(r)
-        r = cut_lineage(r)
-        _release(held)
+            cur = step(cur)
+        cur = cut_lineage(cur)
         done += block
-        delta = r.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d")
-        ).first()["d"]
-        ranks = r
-        if delta is None or delta < tol:
-            return ranks.select("node", "rank")
-    raise RuntimeError("pagerank did not converge")
+        stats = cur.join(x.select("node", F.col("x").alias("old")), "node").agg(
+            F.sum("x").alias("s"), F.sum(F.abs(F.col("x") / F.lit(total) - F.col("old") / F.lit(total))).alias("d")
+        ).first()
+        new_total, delta = float(stats["s"]), stats["d"]
+        x, prev_total = cur, total
+        total = new_total
+        # the change is measured on ranks normalised by each state's own sum
+        if delta is not None and abs(delta) + abs(new_total - prev_total) / new_total < tol:
+            break
+    else:
+        raise RuntimeError("pagerank did not converge")
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
