@@ -67,7 +67,7 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     block: int = 10,
     max_steps: int = 5000,
 ) -> DataFrame:
@@ -95,12 +95,18 @@ def pagerank(
     )
     x = cut_lineage(nodes.withColumn("x", F.lit(1.0 / n)))
 
+    zero = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("c"))
+
     def step(cur: DataFrame) -> DataFrame:
-        contrib = trans.join(cur.select(F.col("node").alias("src"), "x"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("x")).alias("c")
+        # every node gets a zero contribution, so one aggregation yields all
+        # nodes and no join back to the node list is needed
+        flows = trans.join(cur.select(F.col("node").alias("src"), "x"), "src").select(
+            "dst", (F.col("p") * F.col("x")).alias("c")
+        )
+        contrib = flows.unionByName(zero).groupBy("dst").agg(F.sum("c").alias("c"))
+        return contrib.select(
+            F.col("dst").alias("node"), (F.lit(1.0 / n) + F.lit(damping) * F.col("c")).alias("x")
         )
-        nxt = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-        return nxt.select("node", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
 
     total = float(x.agg(F.sum("x")).first()[0])
     done = 0
