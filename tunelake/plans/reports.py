@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import trim_spaces
+from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.sequence import sequence_neighbors
 from tunelake.plans.star import CLEAN_PLAY_KEYS_SQL
 
@@ -182,7 +183,10 @@ def level_intervals(plays: DataFrame) -> DataFrame:
         starts, ["user_id"], rev_order, F.date_trunc("month", F.col("valid_from")),
         ["valid_from", "pos", "level"], descending=True,
     )
-    out = nxt.join(totals, "user_id", "inner")
+    # one row per user: broadcast when measured small, so a listener with
+    # many intervals is not gathered into one task by a shuffle join
+    totals_side, _ = broadcast_if_small(totals)
+    out = nxt.join(totals_side, "user_id", "inner")
     plays_in = F.coalesce(F.col("prev_pos"), F.col("__total") + 1) - F.col("pos")
     return out.select(
         "user_id",
@@ -258,10 +262,13 @@ def churned_users(events: DataFrame, plays: DataFrame) -> DataFrame:
         .agg(F.min("ts").alias("ts"))
         .select("user_id", F.timestamp_millis("ts").alias("cancelled_at"))
     )
+    # cancellations are one row per user: broadcast when measured small, so
+    # the plays of a very active listener are never shuffled to one task
+    cancel_side, _ = broadcast_if_small(cancels)
     before = (
         plays.where(F.col("user_id").isNotNull())
         .select("user_id", "start_time")
-        .join(cancels, "user_id", "inner")
+        .join(cancel_side, "user_id", "inner")
         .where(F.col("start_time") < F.col("cancelled_at"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("plays_before"))
