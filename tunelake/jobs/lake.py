@@ -37,7 +37,12 @@ def lake_build_records(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key-quality report of the five tables; nothing is written."""
+    """Key-quality report of the five tables; nothing is written.
+
+    One action: the five checks are a single plan whose scans are
+    column-pruned per branch, which is cheaper than caching the shared
+    inputs (the full build, with six actions, does cache them).
+    """
     s = star.build_star(feed(spark, data_dir, "song_records"), feed(spark, data_dir, "listen_events"))
     return lake_job.check_star(s)
 
