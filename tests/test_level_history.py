@@ -29,7 +29,10 @@ def test_level_history_matches_pandas(spark, sf001):
     pdf = plays(spark, sf001).select("user_id", "start_time", "sessionId", "itemInSession", "level").toPandas()
     want = brute_intervals(pdf)
     got = reports.user_level_history(spark, sf001).collect()
-    norm = lambda t: (t[0], t[1], str(t[2]), str(t[3]) if t[3] is not None else None, t[4])
+
+    def norm(t):
+        return (t[0], t[1], str(t[2]), str(t[3]) if t[3] is not None else None, t[4])
+
     assert sorted(norm(tuple(r)) for r in got) == sorted(norm(w[:5]) for w in want)
     ups = {}
     for uid, level, start, nxt_start, n, nxt_level in want:

@@ -114,7 +114,7 @@ def songplay_id_collisions(songplays: DataFrame) -> DataFrame:
     return agg.where(F.col("plays") >= 2)
 
 
-# Reference SQL (DuckDB dialect, feed tables as views).
+# Check SQL (DuckDB dialect, feed tables as views).
 RAW_KEY_PROFILE_SQL = """
 SELECT 'song_records.song_id' AS "check", count(*) AS rows,
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT song_id FROM song_records)) AS duplicate_keys,

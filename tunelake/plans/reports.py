@@ -358,7 +358,7 @@ def songs_by_year(songs: DataFrame) -> DataFrame:
     return songs.groupBy("year").agg(F.count(F.lit(1)).alias("songs"))
 
 
-# Reference SQL (DuckDB dialect) for the reports whose result does not depend
+# Check SQL (DuckDB dialect) for the reports whose result does not depend
 # on which repeat delivery of a play is kept.
 _WITH = "WITH " + CLEAN_PLAY_KEYS_SQL
 

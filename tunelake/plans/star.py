@@ -234,7 +234,7 @@ def build_star(
     return Star(songs, artists, plays, users, time_df, songplays)
 
 
-# Reference SQL (DuckDB dialect, feed tables as views) for the parts of the
+# Check SQL (DuckDB dialect, feed tables as views) for the parts of the
 # clean plays that do not depend on which repeat delivery is kept: the event
 # key and the typed user and time.
 CLEAN_PLAY_KEYS_SQL = """
