@@ -68,7 +68,7 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    block: int = 10,
+    block: int = 5,
     max_steps: int = 5000,
 ) -> DataFrame:
     """PageRank of weighted ``edges`` (src, dst, weight) over ``nodes`` (node).
