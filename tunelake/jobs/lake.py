@@ -181,3 +181,20 @@ def quarantine_log_lines(spark: SparkSession, data_dir: str, out: str | None = N
         return bad
     back = spark.read.option("lineSep", "\n").text(f"{out}/{lake_job.QUARANTINE}")
     return back.select(F.col("value").alias("line"))
+
+
+def compact_dimensions(spark: SparkSession, data_dir: str, files: int = 1) -> DataFrame:
+    """Replace the unpartitioned dimensions (artists, users) with at most
+    ``files`` files each; returns files written and rows read back."""
+    use_utc(spark)
+    out = scratch_dir(spark, "dims")
+    records = feed(spark, data_dir, "song_records")
+    plays = star.clean_plays(feed(spark, data_dir, "listen_events"))
+    tables = {"artists": (star.dim_artists(records), schemas.ARTISTS), "users": (star.dim_users(plays), schemas.USERS)}
+    rows = []
+    for name, (df, schema) in tables.items():
+        lake.write_compact(df, f"{out}/{name}", files=files)
+        back = lake.read_table(spark, f"{out}/{name}", schema)
+        n_files = back.select(F.input_file_name().alias("f")).distinct().count()
+        rows.append((name, n_files, back.count()))
+    return spark.createDataFrame(rows, "table string, files bigint, rows bigint")
