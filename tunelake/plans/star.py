@@ -22,7 +22,7 @@ from tunelake.functions import (
     trim_spaces,
     user_id_from_text,
 )
-from tunelake.operators import broadcast_if_small, keep_one
+from tunelake.operators import broadcast_if_small, filter_null_key, keep_one
 from tunelake.operators.joins import DEFAULT_BROADCAST_LIMIT
 from tunelake.schemas import LOG_COLUMNS
 
@@ -37,7 +37,7 @@ def dim_songs(songs_raw: DataFrame) -> DataFrame:
     Records of one song that differ are resolved to a single whole record
     (the least by title, artist, year, duration), never a mix of fields.
     """
-    s = songs_raw.where(F.col("song_id").isNotNull()).select(
+    s = filter_null_key(songs_raw, "song_id").select(
         "song_id",
         trim_spaces("title").alias("title"),
         "artist_id",

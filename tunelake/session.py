@@ -49,7 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared directory."""
     base = shared_dir(spark)
-    # checkpoint dirs may be URIs; only the local form needs the os module
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 

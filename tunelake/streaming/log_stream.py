@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions import epoch_ms_to_timestamp, user_id_from_text
+from tunelake.operators import keep_one
 from tunelake.plans import star
 from tunelake.schemas import LOG_COLUMNS
 from tunelake.sources import json_lines
@@ -217,8 +218,6 @@ def read_latest_rows(spark: SparkSession, table: str, key: list[str], schema: st
     """Current rows of an update-mode table: for each key, the row written by
     the latest batch."""
     df = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
-    from tunelake.operators import keep_one
-
     latest = keep_one(df, key, prefer=[F.col("batch_id")], descending=True)
     return latest.drop("batch_id")
 
@@ -230,14 +229,9 @@ def read_daily_active_users(spark: SparkSession, table: str) -> DataFrame:
     return j.select("day", F.coalesce("listeners", F.lit(0)).cast("long").alias("listeners"), "plays")
 
 
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All rows of a table written batch by batch, without the batch column."""
-    return spark.read.schema(schema).parquet(table)
-
-
 __all__ = [
     "start_ingest", "start_quarantine", "start_clean_plays", "start_songplays",
     "start_plays_per_hour", "start_users_latest", "start_daily_active_users",
-    "read_latest_rows", "read_daily_active_users", "read_batches", "new_plays",
+    "read_latest_rows", "read_daily_active_users", "new_plays",
     "use_rocksdb_state",
 ]
