@@ -70,6 +70,7 @@ def pagerank(
     tol: float = 1e-10,
     block: int = 5,
     max_steps: int = 5000,
+    extrapolate: bool = True,
 ) -> DataFrame:
     """PageRank of weighted ``edges`` (src, dst, weight) over ``nodes`` (node).
 
@@ -84,6 +85,12 @@ def pagerank(
     after each block, and a single normalisation at the end gives ranks that
     sum to 1.  Iteration stops when a block changes the normalised ranks by
     less than ``tol`` in total (L1).
+
+    With ``extrapolate`` the iterates at three consecutive block ends are
+    combined by Aitken's delta-squared rule per node (the error of a power
+    iteration decays geometrically, so equally spaced iterates qualify).
+    Iteration always continues from there until the stopping rule holds, so
+    extrapolation can only change how many steps are needed, not the answer.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
@@ -109,6 +116,7 @@ def pagerank(
         )
 
     total = float(x.agg(F.sum("x")).first()[0])
+    history: list[DataFrame] = []
     done = 0
     while done < max_steps:
         cur = x
@@ -125,6 +133,21 @@ def pagerank(
         # the change is measured on ranks normalised by each state's own sum
         if delta is not None and abs(delta) + abs(new_total - prev_total) / new_total < tol:
             break
+        history = (history + [x])[-3:]
+        if extrapolate and len(history) == 3:
+            x = cut_lineage(_aitken(*history))
+            total = float(x.agg(F.sum("x")).first()[0])
+            history = [x]
     else:
         raise RuntimeError("pagerank did not converge")
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
+    """Per-node Aitken delta-squared estimate of the limit of x0, x1, x2."""
+    j = x2.join(x1.withColumnRenamed("x", "x1"), "node").join(x0.withColumnRenamed("x", "x0"), "node")
+    d1 = F.col("x") - F.col("x1")
+    d2 = F.col("x") - F.lit(2.0) * F.col("x1") + F.col("x0")
+    est = F.col("x") - d1 * d1 / d2
+    safe = (F.abs(d2) > F.lit(1e-300)) & (est > F.lit(0.0))
+    return j.select("node", F.when(safe, est).otherwise(F.col("x")).alias("x"))
