@@ -37,12 +37,14 @@ def connected_components(
     """
     pairs = cut_lineage(pairs.select(group, node).distinct())
     labels = cut_lineage(pairs.select(node).distinct().withColumn("label", F.col(node)))
+    # one label row per node in every step: the size check holds for all steps
+    _, small = broadcast_if_small(labels)
     held: list[DataFrame] = []
     done = 0
     while done < max_steps:
         r = labels
         for _ in range(block):
-            side, _ = broadcast_if_small(r)
+            side = F.broadcast(r) if small else r
             group_label = pairs.join(side, node).groupBy(group).agg(F.min("label").alias("g_label"))
             r = (
                 pairs.join(group_label, group)
