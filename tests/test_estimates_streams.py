@@ -66,3 +66,28 @@ def test_stream_of_late_repeats_equals_batch(spark):
     assert got.where(F.col("itemInSession") == 0).first().level == "free"
     batch = star.clean_plays(events_df(spark, first + second and [dict((k, v) for k, v in r.items() if k != "source_file") for r in first + second]))
     assert sorted(r.itemInSession for r in batch.collect()) == sorted(r.itemInSession for r in got.collect())
+
+
+def test_users_table_is_updated_in_place(spark):
+    base = tempfile.mkdtemp(prefix="tunelake-users-")
+    landing, table = f"{base}/landing", f"{base}/users"
+    cols = schemas.LISTEN_EVENTS.fieldNames()
+    # deliveries made up for the test: a newer play, then a late older one
+    waves = [
+        [dict(event(ts=2_000, level="free"), source_file="a"), dict(event(userId="6", ts=1_000), source_file="a")],
+        [dict(event(ts=3_000, level="paid"), source_file="b")],
+        [dict(event(ts=500, level="free", itemInSession=9), source_file="c")],
+    ]
+    for i, batch in enumerate(waves):
+        spark.createDataFrame([tuple(r[c] for c in cols) for r in batch], schemas.LISTEN_EVENTS).coalesce(1).write.parquet(
+            f"{landing}/part{i}"
+        )
+        stream = spark.readStream.schema(schemas.LISTEN_EVENTS).option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", "*.parquet"
+        ).parquet(landing)
+        log_stream.start_users_latest(stream, table, f"{base}/ckpt").awaitTermination()
+    users = log_stream.read_current_version(
+        spark, table, "user_id int, first_name string, last_name string, gender string, level string"
+    )
+    got = sorted((r.user_id, r.level) for r in users.collect())
+    assert got == [(5, "paid"), (6, "free")]

@@ -15,6 +15,8 @@ every event key seen (use the RocksDB state store provider for large state;
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -158,9 +160,10 @@ def start_users_latest(
     """Keep each user's attributes as of their latest play seen so far.
 
     A streaming aggregation holds one row per user (the greatest play by
-    ts, sessionId, itemInSession); each batch writes only the users it
-    changed, and a late play older than the stored one changes nothing.
-    Repeats need no de-duplication: the maximum is unaffected by them.
+    ts, sessionId, itemInSession); each batch merges the users it changed
+    into the users table, replacing their rows, so the table always holds
+    one row per user.  A late play older than the stored one changes
+    nothing, and repeats need no de-duplication: the maximum ignores them.
     """
     use_rocksdb_state(events.sparkSession)
     plays = star.identified_plays(events).select(
@@ -181,11 +184,53 @@ def start_users_latest(
         F.col("p.has_ts").alias("__has_ts"), F.col("p.ts").alias("__ts"),
         F.col("p.sessionId").alias("__session"), F.col("p.itemInSession").alias("__item"),
     )
-    w = latest.writeStream.outputMode("update").foreachBatch(_overwrite_each_batch(table))
+    w = latest.writeStream.outputMode("update").foreachBatch(_merge_into_versions(table, ["user_id"]))
     w = w.option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed version numbers of a versioned table (folders ``version=N``
+    holding a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[len("version="):]))
+    return sorted(out)
+
+
+def _merge_into_versions(table: str, key: list[str]):
+    """foreachBatch writer: replace the changed rows of the current version
+    and write the whole table as version ``batch_id``.  The rows of the
+    table are updated in place; a replayed batch rewrites its own version."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [v for v in _versions(spark, table) if v < batch_id]
+        merged = batch
+        if earlier:
+            current = spark.read.schema(batch.schema).parquet(f"{table}/version={earlier[-1]}")
+            cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in key])
+            merged = current.join(batch, cond, "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+
+    return write
+
+
+def read_current_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The latest committed version of a table kept by ``_merge_into_versions``."""
+    versions = _versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table}/version={versions[-1]}").select(*[c.split()[0] for c in schema.split(",")])
+
+
 def start_daily_active_users(
     events: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> list[StreamingQuery]:
@@ -232,6 +277,6 @@ def read_daily_active_users(spark: SparkSession, table: str) -> DataFrame:
 __all__ = [
     "start_ingest", "start_quarantine", "start_clean_plays", "start_songplays",
     "start_plays_per_hour", "start_users_latest", "start_daily_active_users",
-    "read_latest_rows", "read_daily_active_users", "new_plays",
+    "read_latest_rows", "read_daily_active_users", "read_current_version", "new_plays",
     "use_rocksdb_state",
 ]
