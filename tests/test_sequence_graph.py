@@ -14,13 +14,13 @@ def test_sequence_neighbors_match_sorted_python(spark):
     rows = []
     for i in range(600):
         key = "hot" if i % 3 else f"k{rnd.randrange(5)}"  # one key holds two thirds of the rows
-        rows.append((key, rnd.randrange(50), i, rnd.choice(["a", "b", None])))
+        rows.append((key, rnd.choice([None] + list(range(50))), i, rnd.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "key string, t int, seq int, v string")
-    out = sequence_neighbors(df, ["key"], [F.col("t"), F.col("seq")], (F.col("t") / 10).cast("int"), ["v"])
+    out = sequence_neighbors(df, ["key"], ["t", "seq"], (F.col("t") / 10).cast("int"), ["v"])
     got = {(r.key, r.seq): (r.prev_v, r.position) for r in out.collect()}
     want = {}
     for key in {r[0] for r in rows}:
-        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
         for pos, r in enumerate(ordered, 1):
             want[(key, r[2])] = (ordered[pos - 2][3] if pos > 1 else None, pos)
     assert got == want
@@ -77,3 +77,13 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for s in names:
         assert abs(got[s] - r[idx[s]]) < 1e-9
+
+
+def test_sequence_neighbors_descending_with_ties(spark):
+    rows = [("k", t, v) for t, v in [(3, "x"), (3, "y"), (2, "z"), (None, "n"), (1, "w"), (1, "w")]]
+    df = spark.createDataFrame(rows, "key string, t int, v string")
+    out = sequence_neighbors(df, ["key"], ["t"], F.col("t"), ["v"], descending=True)
+    got = sorted((r.position, r.t, r.v, r.prev_v) for r in out.collect())
+    seq = [(p, t, v) for p, (t, v) in enumerate([(3, "y"), (3, "x"), (2, "z"), (1, "w"), (1, "w"), (None, "n")], 1)]
+    want = [(p, t, v, seq[i - 1][2] if i else None) for i, (p, t, v) in enumerate(seq)]
+    assert got == sorted(want, key=lambda x: x[0])

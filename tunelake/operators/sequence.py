@@ -5,14 +5,15 @@ fails when a single key (a load-test listener, a marathon session) holds a
 large share of the rows.  ``sequence_neighbors`` instead windows over
 ``(key, bucket)`` where the bucket is a coarse, order-preserving function of
 the ordering (for example the hour of a timestamp).  Each bucket's last row
-and row count are carried to the next bucket of the same key through a small
-per-bucket summary, so every row still gets:
+and row count come from a separate aggregation, combined map-side, and are
+carried to the next bucket of the same key through that small per-bucket
+summary, so every row still gets:
 
 * ``prev_<c>`` - the value of ``c`` on the previous row of its key, and
 * ``position`` - its 1-based place in the key's order.
 
-Ties in the order are broken arbitrarily but consistently between the two
-outputs.
+The order is made total by the carried columns, so the window and the
+summary agree on which row is last even where the order columns tie.
 """
 
 from __future__ import annotations
@@ -26,41 +27,45 @@ from pyspark.sql import functions as F
 def sequence_neighbors(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     cols: Sequence[str],
     descending: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each of ``cols`` and ``position``.
 
-    ``bucket`` must be non-decreasing along ``order`` (non-increasing when
-    ``descending``, in which case ``order`` should be given descending too).
-    Key columns must not be NULL.
+    ``order`` names the ordering columns, ascending with NULLs first (or
+    descending with NULLs last).  ``bucket`` must be non-decreasing along the
+    order (non-increasing when ``descending``).  Key columns must not be NULL.
     """
     key = list(key)
-    b = df.withColumn("__bucket", bucket)
-    w = Window.partitionBy(*key, "__bucket").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    b = b.select(
+    full = list(order) + [c for c in cols if c not in order]
+    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in full]
+    based = df.withColumn("__bucket", bucket)
+    w = Window.partitionBy(*key, "__bucket").orderBy(*sort)
+    b = based.select(
         "*",
         F.row_number().over(w).alias("__rn"),
-        F.count(F.lit(1)).over(whole).alias("__cnt"),
         *[F.lag(F.col(c)).over(w).alias(f"__lag_{c}") for c in cols],
     )
+    # struct ordering is ascending with NULLs first, the reverse of a
+    # descending, NULLs-last sort: the window's last row is the struct max,
+    # or the struct min when descending
+    last = (F.min if descending else F.max)(F.struct(*[F.col(c) for c in full]))
+    summary = based.groupBy(*key, "__bucket").agg(F.count(F.lit(1)).alias("__cnt"), last.alias("__last"))
     bucket_order = F.col("__bucket").desc_nulls_last() if descending else F.col("__bucket").asc_nulls_first()
     kw = Window.partitionBy(*key).orderBy(bucket_order)
-    last_rows = b.where(F.col("__rn") == F.col("__cnt")).select(
-        *key, "__bucket", "__cnt", F.struct(*[F.col(c) for c in cols]).alias("__last")
-    )
-    carried = last_rows.select(
-        *key,
-        "__bucket",
+    carried = summary.select(
+        *[F.col(k).alias(f"__k_{k}") for k in key],
+        F.col("__bucket").alias("__k_bucket"),
         F.lag("__last").over(kw).alias("__carry"),
-        F.coalesce(
-            F.sum("__cnt").over(kw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__before"),
+        F.coalesce(F.sum("__cnt").over(kw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
     )
-    joined = b.join(carried, [*key, "__bucket"], "inner")
+    # a NULL bucket (a row without a timestamp) is a bucket like any other
+    cond = F.col("__bucket").eqNullSafe(F.col("__k_bucket"))
+    for k in key:
+        cond = cond & (F.col(k) == F.col(f"__k_{k}"))
+    joined = b.join(carried, cond, "inner")
     first = F.col("__rn") == 1
     return joined.select(
         *df.columns,

@@ -27,7 +27,7 @@ def song_transitions(matched_plays: DataFrame) -> DataFrame:
     p = matched_plays.where(F.col("sessionId").isNotNull() & F.col("song_id").isNotNull()).select(
         "sessionId", "start_time", "itemInSession", "song_id"
     )
-    order = [F.col("start_time").asc_nulls_first(), F.col("itemInSession").asc_nulls_first()]
+    order = ["start_time", "itemInSession"]
     seq = sequence_neighbors(p, ["sessionId"], order, F.date_trunc("hour", "start_time"), ["song_id"])
     return (
         seq.where(F.col("prev_song_id").isNotNull())

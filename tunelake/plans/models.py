@@ -78,7 +78,7 @@ def listener_features(events: DataFrame, plays: DataFrame) -> DataFrame:
 def play_skips(plays: DataFrame, seconds: int = 30) -> DataFrame:
     """Flag plays followed by another play of the same session within
     ``seconds``: the listener moved on almost at once."""
-    order = [F.col("start_time").desc(), F.col("itemInSession").desc_nulls_last()]
+    order = ["start_time", "itemInSession"]
     with_next = sequence_neighbors(
         plays.where(F.col("sessionId").isNotNull()),
         ["sessionId"],

@@ -169,7 +169,7 @@ def level_intervals(plays: DataFrame) -> DataFrame:
     p = plays.where(
         F.col("user_id").isNotNull() & F.col("start_time").isNotNull() & F.col("level").isNotNull()
     ).select("user_id", "start_time", "sessionId", "itemInSession", "level")
-    order = [F.col("start_time").asc(), F.col("sessionId").asc_nulls_first(), F.col("itemInSession").asc_nulls_first()]
+    order = ["start_time", "sessionId", "itemInSession"]
     hour = F.date_trunc("hour", F.col("start_time"))
     seq = sequence_neighbors(p, ["user_id"], order, hour, ["level"])
     starts = seq.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))).select(
@@ -178,7 +178,7 @@ def level_intervals(plays: DataFrame) -> DataFrame:
     )
     totals = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("__total"))
     # walking the starts backwards, the "previous" start is the next interval
-    rev_order = [F.col("pos").desc()]
+    rev_order = ["pos"]
     nxt = sequence_neighbors(
         starts, ["user_id"], rev_order, F.date_trunc("month", F.col("valid_from")),
         ["valid_from", "pos", "level"], descending=True,
