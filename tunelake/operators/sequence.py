@@ -41,8 +41,17 @@ def sequence_neighbors(
     key = list(key)
     full = list(order) + [c for c in cols if c not in order]
     sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in full]
-    based = df.withColumn("__bucket", bucket)
-    w = Window.partitionBy(*key, "__bucket").orderBy(*sort)
+    # bucket identity as non-NULL columns, so the window's partitioning is the
+    # join key below and the large side is shuffled only once; a NULL bucket
+    # (a row without a timestamp) is a bucket like any other
+    based = df.select(
+        "*",
+        bucket.alias("__bucket"),
+        bucket.isNull().alias("__bnull"),
+        F.coalesce(bucket.cast("string"), F.lit("")).alias("__bkey"),
+    )
+    part = [*key, "__bnull", "__bkey"]
+    w = Window.partitionBy(*part).orderBy(*sort)
     b = based.select(
         "*",
         F.row_number().over(w).alias("__rn"),
@@ -52,20 +61,20 @@ def sequence_neighbors(
     # descending, NULLs-last sort: the window's last row is the struct max,
     # or the struct min when descending
     last = (F.min if descending else F.max)(F.struct(*[F.col(c) for c in full]))
-    summary = based.groupBy(*key, "__bucket").agg(F.count(F.lit(1)).alias("__cnt"), last.alias("__last"))
-    bucket_order = F.col("__bucket").desc_nulls_last() if descending else F.col("__bucket").asc_nulls_first()
-    kw = Window.partitionBy(*key).orderBy(bucket_order)
+    summary = based.groupBy(*part).agg(
+        F.min("__bucket").alias("__bucket"), F.count(F.lit(1)).alias("__cnt"), last.alias("__last")
+    )
+    if descending:
+        bucket_order = [F.col("__bnull").asc(), F.col("__bucket").desc()]
+    else:
+        bucket_order = [F.col("__bnull").desc(), F.col("__bucket").asc()]
+    kw = Window.partitionBy(*key).orderBy(*bucket_order)
     carried = summary.select(
-        *[F.col(k).alias(f"__k_{k}") for k in key],
-        F.col("__bucket").alias("__k_bucket"),
+        *part,
         F.lag("__last").over(kw).alias("__carry"),
         F.coalesce(F.sum("__cnt").over(kw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
     )
-    # a NULL bucket (a row without a timestamp) is a bucket like any other
-    cond = F.col("__bucket").eqNullSafe(F.col("__k_bucket"))
-    for k in key:
-        cond = cond & (F.col(k) == F.col(f"__k_{k}"))
-    joined = b.join(carried, cond, "inner")
+    joined = b.join(carried, part, "inner")
     first = F.col("__rn") == 1
     return joined.select(
         *df.columns,
