@@ -56,3 +56,16 @@ def test_reregistration_picks_up_partitions_and_schema(spark):
     wider = T.StructType(list(schemas.SONGS.fields) + [T.StructField("genre", T.StringType())])
     lake.register_tables(spark, "tunelake_cat_test", {"songs": (path, wider, ["year"])})
     assert "genre" in spark.table("tunelake_cat_test.songs").columns
+
+
+def test_command_line_publishes(spark):
+    from tunelake.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="tunelake-cli-")
+    # feeds made up for the test
+    song = dict(num_songs=1, artist_id="AR1", artist_latitude=None, artist_longitude=None, artist_location="Town",
+                artist_name="Band", song_id="SO1", title="World", duration=180.0, year=2001)
+    write_lines(f"{root}/raw/song_data/A/TR1.json", [json.dumps(song)])
+    write_lines(f"{root}/raw/log_data/2026/09/2026-09-03-events-00.json", [json.dumps(dict(BASE_EVENT))])
+    assert main(["--input", f"{root}/raw", "--output", f"{root}/lake"]) == 0
+    assert lake.read_table(spark, f"{root}/lake/songplays", schemas.SONGPLAYS).count() == 1
