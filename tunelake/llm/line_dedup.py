@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.tables import SPACES, lower_ascii, packed, unpacked
+from tunelake.llm.tables import SPACES, lower_ascii, packed, unpacked, written
+from tunelake.operators.joins import broadcast_if_small
 
 LINE_DEDUP_SQL = r"""
 WITH line AS (
@@ -61,6 +62,8 @@ def drop_repeated_lines(
         .where(F.col("n") >= min_docs)
         .select("key_hash")
     )
+    # a line of a third of all documents would otherwise meet its key in one task
+    frequent, _ = broadcast_if_small(written(frequent, "frequent-lines"))
     dropped = (
         lines.where(F.col("key_hash").isNotNull())
         .join(frequent, "key_hash")

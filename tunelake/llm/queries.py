@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.llm.encoding import tokenizer_file
+from tunelake.llm.language_fit import judge_documents
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
 from tunelake.llm.tables import read_table
@@ -33,3 +34,12 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     index = write_token_records(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return with_global_start(index).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "size")
+
+
+def language_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document against its language."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return judge_documents(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance",
+    )
