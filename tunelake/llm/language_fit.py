@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.tables import SPACES, packed, unpacked
+from tunelake.llm.tables import SPACES, packed, unpacked, written
 
 #: What separates words: everything else belongs to a word.
 GAP = r"[ \t-\r]+"
@@ -84,21 +84,27 @@ def words(text: Column) -> Column:
 def repeated_words(w: Column) -> Column:
     """How many words lie in a three-word window that the text has twice or more.
 
-    Equal windows meet by sorting their hashes; each repeated window then adds
-    the words that the one before it did not cover.
+    Equal windows meet by sorting numbers of 40 bits of a window's hash and 24
+    bits of its place, and are then compared word by word.  Each repeated
+    window adds the words that the one before it did not cover.
     """
+    place = 1 << 24
 
     def window(i: Column) -> Column:
-        return F.struct(
-            F.xxhash64(F.element_at(w, i), F.element_at(w, i + 1), F.element_at(w, i + 2)).alias("hash"), i.alias("i")
-        )
+        hashed = F.xxhash64(F.element_at(w, i), F.element_at(w, i + 1), F.element_at(w, i + 2))
+        return F.shiftleft(hashed, 24) + i
+
+    def equal(a: Column, b: Column) -> Column:
+        i, j = (F.pmod(x, F.lit(place)).cast("int") for x in (a, b))
+        same = F.shiftright(a, 24) == F.shiftright(b, 24)
+        for k in range(3):
+            same = same & (F.element_at(w, i + k) == F.element_at(w, j + k))
+        return F.when(same, F.array(i, j))
 
     def starts(s: Column) -> Column:
         n = F.size(s) - 1
-        pairs = F.zip_with(
-            F.slice(s, 1, n), F.slice(s, 2, n), lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["i"], b["i"]))
-        )
-        return F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
+        pairs = F.filter(F.zip_with(F.slice(s, 1, n), F.slice(s, 2, n), equal), lambda p: p.isNotNull())
+        return F.sort_array(F.array_distinct(F.flatten(pairs)))
 
     def covered(p: Column) -> Column:
         n = F.size(p) - 1
@@ -151,6 +157,7 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
         F.array(*[F.sum(F.col("c")[i]).cast("double") for i in range(n_classes)]).alias("chars"),
         F.sum("n").alias("words"),
     )
+    totals = written(totals, "language-totals")
     frequent = (
         docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang")

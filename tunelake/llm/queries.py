@@ -9,10 +9,20 @@ from tunelake.llm.encoding import tokenizer_file
 from tunelake.llm.language_fit import judge_documents
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
+from tunelake.llm.sharding import shard_documents
 from tunelake.llm.tables import read_table
 from tunelake.llm.token_records import with_global_start, write_token_records
+from tunelake.llm.url_filter import judge_urls
 from tunelake.session import scratch_dir
 
+#: Verdict, host and path of the production url rules.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when lines of ten or more documents are dropped."""
@@ -43,3 +53,19 @@ def language_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "char_distance", "word_distance",
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of equal bytes."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled urls the production rules allow."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
