@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.llm.decontamination import contaminated_documents
 from tunelake.llm.encoding import tokenizer_file
 from tunelake.llm.language_fit import judge_documents
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
 from tunelake.llm.sharding import shard_documents
+from tunelake.llm.similarity_join import similar_documents
 from tunelake.llm.tables import read_table
 from tunelake.llm.token_records import with_global_start, write_token_records
 from tunelake.llm.url_filter import judge_urls
@@ -69,3 +71,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, up to a fifth of its words edited."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return contaminated_documents(docs, benchmark)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-identical texts that each document belongs to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return similar_documents(docs).select("doc_id", "n_shingles", "component_id")

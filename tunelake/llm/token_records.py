@@ -4,7 +4,7 @@ A record is framed as
 
     length of the payload           unsigned 64-bit
     masked CRC-32 of those 8 bytes  unsigned 32-bit
-    payload                         document id (signed 64-bit), then the ids (unsigned 32-bit each)
+    payload                         document id (signed 64-bit), bytes of an id (2 or 4), then the ids
     masked CRC-32 of the payload    unsigned 32-bit
     line feed
 
@@ -19,6 +19,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,7 +39,10 @@ def masked_crc(data: bytes) -> int:
 
 
 def frame(doc_id: int | None, ids: bytes) -> bytes:
-    payload = struct.pack("<q", NO_ID if doc_id is None else doc_id) + ids
+    """One record of ``ids``, given as 32-bit numbers and kept as 16-bit ones where they fit."""
+    numbers = np.frombuffer(ids, dtype="<u4")
+    width = 2 if not len(numbers) or numbers.max() < 1 << 16 else 4
+    payload = struct.pack("<qB", NO_ID if doc_id is None else doc_id, width) + numbers.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(payload))
     return b"".join((length, struct.pack("<I", masked_crc(length)), payload, struct.pack("<I", masked_crc(payload))))
 
@@ -54,8 +58,9 @@ def records(data: bytes) -> Iterator[tuple[int, int, int | None, bytes]]:
         payload = data[at + 12 : end]
         if len(data) < end + 5 or struct.unpack_from("<I", data, end)[0] != masked_crc(payload):
             raise ValueError(f"damaged record at byte {at}")
-        doc_id = struct.unpack_from("<q", payload)[0]
-        yield at, end + 5 - at, None if doc_id == NO_ID else doc_id, payload[8:]
+        doc_id, width = struct.unpack_from("<qB", payload)
+        ids = np.frombuffer(payload, dtype=f"<u{width}", offset=9).astype("<u4").tobytes()
+        yield at, end + 5 - at, None if doc_id == NO_ID else doc_id, ids
         at = end + 5
 
 
