@@ -1,68 +1,69 @@
 """Iterative graph algorithms as DataFrame plans.
 
-Both run a fixed-point loop.  Each step's state is persisted, so the next
-step's plan starts from one cached leaf instead of repeating the whole
-history, and the state is checkpointed to the shared checkpoint folder at the
-end of every block of steps: the lineage stays short and a lost executor
-only costs the current block.
+Both run a fixed-point loop whose state is checkpointed to the shared
+checkpoint folder, so the lineage stays short and a lost executor only costs
+the current steps.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import broadcast_if_small
 from tunelake.session import cut_lineage
 
 
-def _release(frames: list[DataFrame]) -> None:
-    for f in frames:
-        f.unpersist()
-    frames.clear()
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``component`` (the smallest node reached) of every ``node`` in ``edges``.
 
+    Every node points at its smallest neighbour; pointers are followed to
+    their ends by doubling, and the ends become the nodes of the next, smaller
+    graph.  Rounds grow with the logarithm of the longest chain.  NULL ends
+    and edges from a node to itself are ignored.
+    """
+    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v").distinct()
+    pairs = cut_lineage(pairs)
+    found = None
+    while pairs.limit(1).count():
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        ends = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("to"))
+        ends = cut_lineage(ends.select("node", F.least("node", "to").alias("to")))
+        moved = True
+        while moved:
+            onward = ends.select(F.col("node").alias("to"), F.col("to").alias("further"))
+            ends = cut_lineage(
+                ends.join(onward, "to").select("node", F.col("further").alias("to"), (F.col("to") != F.col("further")).alias("moved"))
+            )
+            moved = bool(ends.where("moved").limit(1).count())
+            ends = ends.select("node", "to")
+        if found is None:
+            found = ends
+        else:
+            later = ends.select(F.col("node").alias("to"), F.col("to").alias("last"))
+            found = found.join(later, "to", "left").select("node", F.coalesce("last", "to").alias("to"))
+        u = ends.select(F.col("node").alias("u"), F.col("to").alias("x"))
+        v = ends.select(F.col("node").alias("v"), F.col("to").alias("y"))
+        pairs = cut_lineage(
+            pairs.join(u, "u").join(v, "v").select(F.col("x").alias("u"), F.col("y").alias("v")).where("u != v").distinct()
+        )
+    if found is None:
+        found = pairs.select(F.col("u").alias("node"), F.col("v").alias("to"))
+    return found.select("node", F.col("to").alias("component"))
 
-def connected_components(
-    pairs: DataFrame, node: str, group: str, block: int = 3, max_steps: int = 1000
-) -> DataFrame:
+
+def connected_components(pairs: DataFrame, node: str, group: str) -> DataFrame:
     """Label every ``node`` with the smallest node of its component, where
     nodes are linked when they share a ``group`` value.
 
-    ``pairs`` holds (group, node) rows.  Each step moves labels
-    node -> group (min) -> node (min); no pairs within a group are ever
-    formed, so a large group costs rows, not rows squared.  Every node is in
-    some group, so the group minimum already includes its own label.  Labels
-    only decrease, so a block that changes nothing means the fixed point.
+    ``pairs`` holds (group, node) rows.  Each group links its nodes to its
+    smallest one; no pairs within a group are ever formed, so a large group
+    costs rows, not rows squared.
     """
     pairs = cut_lineage(pairs.select(group, node).distinct())
-    labels = cut_lineage(pairs.select(node).distinct().withColumn("label", F.col(node)))
-    # one label row per node in every step: the size check holds for all steps
-    _, small = broadcast_if_small(labels)
-    held: list[DataFrame] = []
-    done = 0
-    while done < max_steps:
-        r = labels
-        for _ in range(block):
-            side = F.broadcast(r) if small else r
-            group_label = pairs.join(side, node).groupBy(group).agg(F.min("label").alias("g_label"))
-            r = (
-                pairs.join(group_label, group)
-                .groupBy(node)
-                .agg(F.min("g_label").alias("label"))
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            held.append(r)
-        r = cut_lineage(r)
-        _release(held)
-        done += block
-        changed = r.join(labels.withColumnRenamed("label", "old"), node).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = r
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    hubs = pairs.groupBy(group).agg(F.min(node).alias("hub"))
+    found = edge_components(pairs.join(hubs, group), node, "hub").withColumnRenamed("node", node)
+    nodes = pairs.select(node).where(F.col(node).isNotNull()).distinct()
+    return nodes.join(found, node, "left").select(node, F.coalesce("component", node).alias("label"))
 
 
 def pagerank(
@@ -71,7 +72,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     block: int = 5,
-    max_steps: int = 5000,
     extrapolate: bool = True,
 ) -> DataFrame:
     """PageRank of weighted ``edges`` (src, dst, weight) over ``nodes`` (node).
@@ -119,13 +119,11 @@ def pagerank(
 
     total = float(x.agg(F.sum("x")).first()[0])
     history: list[DataFrame] = []
-    done = 0
-    while done < max_steps:
+    while True:
         cur = x
         for _ in range(block):
             cur = step(cur)
         cur = cut_lineage(cur)
-        done += block
         stats = cur.join(x.select("node", F.col("x").alias("old")), "node").agg(
             F.sum("x").alias("s"), F.sum(F.abs(F.col("x") / F.lit(total) - F.col("old") / F.lit(total))).alias("d")
         ).first()
@@ -140,8 +138,6 @@ def pagerank(
             x = cut_lineage(_aitken(*history))
             total = float(x.agg(F.sum("x")).first()[0])
             history = [x]
-    else:
-        raise RuntimeError("pagerank did not converge")
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
