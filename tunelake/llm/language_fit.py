@@ -203,36 +203,40 @@ def judge_documents(
         references = language_references(rows.select("lang", "text"), rules.common_words)
     # one row for each language with a thousandth of the documents: at most 1,000
     met = rows.alias("a").join(F.broadcast(references.alias("b")), F.col("a.lang").eqNullSafe(F.col("b.lang")), "left")
-    met = met.select("row", "text", "char_shares", "common", "word_shares", words(F.col("text")).alias("w"))
-    w, common = F.col("w"), F.col("common")
-    counted = with_value(
-        F.filter(w, lambda x: F.array_contains(common, x)),
-        lambda c: F.array_append(
-            F.transform(common, lambda x: F.size(F.filter(c, lambda y: y == x))), F.size(w) - F.size(c)
-        ),
-    )
-    measured = met.select(
-        "row",
-        F.size(w).cast("long").alias("n_words"),
-        F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.when(
-            F.char_length("text") >= rules.min_chars,
-            with_value(class_counts(F.col("text")), lambda c: distance(c, F.col("char_shares"))),
-        ).alias("char_distance"),
-        F.when(F.size(w) >= rules.min_words, with_value(counted, lambda c: distance(c, F.col("word_shares")))).alias(
-            "word_distance"
-        ),
-    )
-    failed = (F.col("n_words") < rules.least_words) | (
-        100 * F.col("n_repeat_words") > round(100 * rules.most_repeated) * F.col("n_words")
-    )
-    fits = (F.coalesce("char_distance", F.lit(0.0)) <= rules.most_char_distance) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= rules.most_word_distance
-    )
+    text, common = F.col("text"), F.col("common")
+
+    def counted(w: Column) -> Column:
+        return with_value(
+            F.filter(w, lambda x: F.array_contains(common, x)),
+            lambda c: F.array_append(
+                F.transform(common, lambda x: F.size(F.filter(c, lambda y: y == x))), F.size(w) - F.size(c)
+            ),
+        )
+
+    def measures(w: Column) -> Column:
+        chars = with_value(class_counts(text), lambda c: distance(c, F.col("char_shares")))
+        shares = with_value(counted(w), lambda c: distance(c, F.col("word_shares")))
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            repeated_lines(text).cast("long").alias("n_dup_lines"),
+            repeated_words(w).cast("long").alias("n_repeat_words"),
+            F.when(F.char_length(text) >= rules.min_chars, chars).alias("char_distance"),
+            F.when(F.size(w) >= rules.min_words, shares).alias("word_distance"),
+        )
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < rules.least_words) | (
+            100 * m["n_repeat_words"] > round(100 * rules.most_repeated) * m["n_words"]
+        )
+        fits = (F.coalesce(m["char_distance"], F.lit(0.0)) <= rules.most_char_distance) & (
+            F.coalesce(m["word_distance"], F.lit(0.0)) <= rules.most_word_distance
+        )
+        return F.struct(m.alias("m"), failed.alias("base_failed"), (~failed & fits).alias("kept"))
+
+    # one expression holds it all, so a filter on the verdict computes each measure once
+    found = met.select("row", with_value(with_value(words(text), measures), judged).alias("found"))
     own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance"]
-    return unpacked(
-        measured, "row", docs.columns, {c: F.col(c) for c in own} | {"base_failed": failed, "kept": ~failed & fits}
-    )
+    verdict = {c: F.col("found")[c] for c in ("base_failed", "kept")}
+    return unpacked(found, "row", docs.columns, {c: F.col("found")["m"][c] for c in own} | verdict)
