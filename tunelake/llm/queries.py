@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.decontamination import contaminated_documents
 from tunelake.llm.encoding import tokenizer_file
 from tunelake.llm.language_fit import judge_documents
+from tunelake.llm.license_scan import find_licenses
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
 from tunelake.llm.sharding import shard_documents
@@ -15,6 +16,7 @@ from tunelake.llm.similarity_join import similar_documents
 from tunelake.llm.tables import read_table
 from tunelake.llm.token_records import with_global_start, write_token_records
 from tunelake.llm.url_filter import judge_urls
+from tunelake.llm.warc import read_archives, write_archives
 from tunelake.session import scratch_dir
 
 #: Verdict, host and path of the production url rules.
@@ -83,3 +85,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-identical texts that each document belongs to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return similar_documents(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in documents, with how much of each is there and where."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all crawled pages as WARC archives and reads their records back."""
+    path = scratch_dir(spark, "page-archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path)
