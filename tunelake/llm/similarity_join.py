@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tunelake.llm.signature_tree import SignatureTree, link
-from tunelake.llm.tables import arrow_schema, packed, unpacked, written
+from tunelake.llm.tables import arrow_schema, packed, record_batch, unpacked, written
 from tunelake.llm.wordhash import mixed, shingles, word_hashes
 from tunelake.operators.graph import edge_components
 from tunelake.operators.joins import broadcast_if_small
@@ -130,38 +130,33 @@ def _hubs(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("hub", F.min("class").over(Window.partitionBy(*keys)))
 
 
-def _sets(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The shingle set of one text of each class in ``members``."""
-    schema = arrow_schema("class long, set binary")
-
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        seen: set[int] = set()
-        for batch in batches:
-            names, sets = [], []
-            for text, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if name not in seen:
-                    seen.add(name)
-                    found = shingle_set(text, size)
-                    if class_of(found) == name:
-                        names.append(name)
-                        sets.append(found.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())], schema=schema)
-
-    wanted, _ = broadcast_if_small(members.select("text_hash", "class"))
-    found = texts.select("text", "text_hash").join(wanted, "text_hash").select("text", "class")
-    return found.mapInArrow(run, "class long, set binary").dropDuplicates(["class"])
-
-
-def _linked(tasks: DataFrame, percent: int) -> DataFrame:
+def _linked(texts: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the groups of each task's sets.
 
-    ``tasks`` has ``task``, ``pool``, ``class``, ``label``, ``side`` and
-    ``set``.  Side 0 is compared with itself, side 1 with side 2.
+    ``tasks`` has ``text_hash``, ``class``, ``pool``, ``label``, ``side`` and
+    ``task``; the sets are made from the texts on their way to the task, so
+    they move once and are never stored.  Side 0 is compared with itself,
+    side 1 with side 2.
     """
+    columns = ["task", "pool", "class", "label", "side"]
+    arrow = arrow_schema("task long, pool long, class long, label long, side int, set binary")
 
-    def run(key, frame):
+    def sets(batches: Iterator) -> Iterator:
+        seen: set[tuple] = set()
+        for batch in batches:
+            rows = []
+            for text, *place in zip(*(c.to_pylist() for c in batch.columns)):
+                if (own := tuple(place)) not in seen:
+                    seen.add(own)
+                    found = shingle_set(text, size)
+                    if class_of(found) == own[2]:
+                        rows.append((*own, found.tobytes()))
+                if len(rows) == 2000:
+                    yield record_batch(rows, arrow)
+                    rows = []
+            yield record_batch(rows, arrow)
+
+    def links(key, frame):
         import pandas as pd
 
         joined = []
@@ -169,54 +164,55 @@ def _linked(tasks: DataFrame, percent: int) -> DataFrame:
             sides = []
             for side in range(3):
                 own = pool[pool["side"] == side].drop_duplicates("class")
-                sets = [np.frombuffer(s, dtype=np.uint64) for s in own["set"]]
-                sides.append((SignatureTree(sets), own["label"].to_numpy()) if sets else None)
+                found = [np.frombuffer(s, dtype=np.uint64) for s in own["set"]]
+                sides.append((SignatureTree(found), own["label"].to_numpy()) if found else None)
             if sides[0]:
                 joined += link(*sides[0], *sides[0], percent)
             if sides[1] and sides[2]:
                 joined += link(*sides[1], *sides[2], percent)
         return pd.DataFrame(joined, columns=["a", "b"], dtype="int64")
 
-    return tasks.groupBy("task").applyInPandas(run, "a long, b long")
+    near, _ = broadcast_if_small(written(tasks.select("text_hash", *columns), "tasks"))
+    placed = texts.select("text", "text_hash").join(near, "text_hash").select("text", *columns)
+    made = placed.mapInArrow(sets, "task long, pool long, class long, label long, side int, set binary")
+    return written(made.groupBy("task").applyInPandas(links, "a long, b long"), "links")
 
 
-def _link_large_pools(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _link_large_pools(texts: DataFrame, members: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
     """The links that blocks of the same pool have with each other.
 
-    ``sets`` are those of pools with several blocks, ``links`` the links found
-    within blocks.
+    ``members`` are the classes of pools with several blocks, ``links`` the
+    links found within blocks.
     """
 
     def labelled(found: DataFrame) -> DataFrame:
         groups = edge_components(found, "a", "b").withColumnRenamed("node", "class")
-        return sets.join(groups, "class", "left").withColumn("label", F.coalesce("component", "class")).drop("component")
+        now = members.join(groups, "class", "left").withColumn("label", F.coalesce("component", "class"))
+        return written(now.drop("component"), "pool-groups")
 
     # a few members of each group, the largest groups first
     now = labelled(links)
     sizes = now.groupBy("pool", "label").agg(F.count("*").alias("members"))
     ranked = sizes.withColumn("rank", F.row_number().over(Window.partitionBy("pool").orderBy(F.desc("members"), "label")))
-    few = ranked.where(F.col("rank") <= BLOCK_SETS // 32).select("pool", "label")
+    few = ranked.where(F.col("rank") <= max(2, BLOCK_SETS // 32)).select("pool", "label")
     picked = now.join(few, ["pool", "label"]).withColumn(
         "nth", F.row_number().over(Window.partitionBy("pool", "label").orderBy(F.xxhash64("class")))
     )
     first = picked.where(F.col("nth") <= 32).withColumns({"task": F.col("pool"), "side": F.lit(0)})
-    links = links.unionByName(written(_linked(first, percent), "group-links"))
+    links = links.unionByName(_linked(texts, first, size, percent))
 
-    # whatever is still outside its pool's largest group meets every block
-    now = written(labelled(links), "pool-groups")
+    # whatever is still outside its pool's largest group meets every other block
+    now = labelled(links)
     sizes = now.groupBy("pool", "label").agg(F.count("*").alias("members"))
     main = sizes.groupBy("pool").agg(F.max_by("label", F.struct("members", "label")).alias("main"))
     outside = now.join(main, "pool").where(F.col("label") != F.col("main")).drop("main")
-    chunks = outside.groupBy("pool", "block").agg(F.count("*").alias("outsiders"))
-    left = now.join(chunks.select("pool", F.col("block").alias("chunk")), "pool").where(
-        F.col("block") != F.col("chunk")
-    ).withColumn("side", F.lit(1))
-    blocks = sets.select("pool", "block").distinct()
-    right = outside.withColumnRenamed("block", "chunk").join(blocks, "pool").where(
-        F.col("block") != F.col("chunk")
-    ).withColumn("side", F.lit(2))
+    chunks = outside.select("pool", F.col("block").alias("chunk")).distinct()
+    blocks = now.select("pool", "block").distinct()
+    apart = F.col("block") != F.col("chunk")
+    left = now.join(chunks, "pool").where(apart).withColumn("side", F.lit(1))
+    right = outside.withColumnRenamed("block", "chunk").join(blocks, "pool").where(apart).withColumn("side", F.lit(2))
     tasks = left.unionByName(right).withColumn("task", F.xxhash64("pool", "block", "chunk"))
-    return links.unionByName(_linked(tasks, percent))
+    return links.unionByName(_linked(texts, tasks, size, percent))
 
 
 def similar_documents(
@@ -263,16 +259,15 @@ def similar_documents(
     )
     total = pools.agg(F.sum("n")).first()[0] or 0
     spread = max(int(total // BLOCK_SHINGLES) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sets = _sets(texts, pools, size).join(pools.select("class", "pool"), "class").join(large, "pool")
-    sets = sets.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-    sets = written(sets, "shingle-sets")
+    members_of = pools.join(large, "pool").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    members_of = written(members_of, "pool-blocks")
     # small pools share tasks; each block of a large one has its own
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("pool"), F.lit(spread))).otherwise(F.xxhash64("pool", "block"))
-    tasks = sets.select(task.alias("task"), "pool", "class", F.col("class").alias("label"), F.lit(0).alias("side"), "set")
-    links = written(_linked(tasks, percent), "links")
-    several = sets.where(F.col("blocks") > 1)
+    tasks = members_of.withColumns({"task": task, "label": F.col("class"), "side": F.lit(0)})
+    links = _linked(texts, tasks, size, percent)
+    several = members_of.where(F.col("blocks") > 1).select("text_hash", "class", "pool", "block")
     if several.limit(1).count():
-        links = written(_link_large_pools(several.select("pool", "block", "class", "set"), links, percent), "all-links")
+        links = _link_large_pools(texts, several, links, size, percent)
 
     groups = edge_components(links, "a", "b").select(F.col("node").alias("class"), F.col("component").alias("label"))
     named = classes.join(groups, "class", "left").withColumn("label", F.coalesce("label", "class"))
