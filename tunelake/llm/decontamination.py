@@ -45,28 +45,24 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
 class WindowHashes:
     """``repeats`` hashes of embedded word sequences, each of ``samples`` places."""
 
-    def __init__(self, repeats: int = 40, samples: int = 3, walks: int = 8, seed: int = 7):
+    def __init__(self, repeats: int = 40, samples: int = 3, walks: int = 5, seed: int = 7):
         self.repeats, self.samples, self.walks = repeats, samples, walks
         self.random = np.random.default_rng(seed).integers(0, 1 << 62, (repeats, samples))
 
-    def __call__(self, words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """A row of hashes for each window of ``length`` words; a window may
-        reach over the end of the text."""
+    def __call__(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+        """A row of hashes for each window; ``length`` is that of the items it may equal."""
         steps = STRETCH * length
         padded = np.append(words, END)
         out = np.empty((len(starts), self.repeats), dtype=np.uint64)
         for walk in range(self.walks):
-            own = range(walk, self.repeats, self.walks)
             at, written = starts.copy(), np.empty((steps, len(starts)), dtype=np.uint64)
-            ends = np.minimum(starts + length, len(words))
             for step in range(steps):
-                if step % 64 == 0:
-                    coins = mixed(padded + np.uint64(1 + walk * 1000 + step // 64))
                 inside = at < ends
-                here = np.where(inside, at, len(words))
-                written[step] = padded[here]
-                at = at + (inside & ((coins[here] >> np.uint64(step % 64)) & np.uint64(1)).astype(bool))
-            for r in own:
+                here = padded[np.where(inside, at, len(words))]
+                written[step] = here
+                coins = mixed(here + np.uint64(1 + walk * 10_000 + step))
+                at = at + (inside & (coins & np.uint64(1)).astype(bool))
+            for r in range(walk, self.repeats, self.walks):
                 total = np.full(len(starts), r * 1000 + length, dtype=np.uint64)
                 for place in self.random[r] % steps:
                     total = mixed(total + written[place])
@@ -87,7 +83,7 @@ class ItemIndex:
         for length, ids in by_length.items():
             found = self.buckets.setdefault(length, defaultdict(list))
             for i in ids:
-                for h in hashes(self.words[i], np.zeros(1, dtype=np.int64), length)[0].tolist():
+                for h in hashes(self.words[i], np.array([0]), np.array([length]), length)[0].tolist():
                     found[h].append(i)
         self.tables = {length: np.sort(np.fromiter(b, dtype=np.uint64)) for length, b in self.buckets.items()}
         pairs = [shingles(w, 2) for w in self.words.values()]
@@ -101,34 +97,59 @@ class ItemIndex:
         """Word pairs that survive the allowed edits, of which each breaks two."""
         return max(length - 1 - 2 * self.edits(length), 1)
 
-    def matches(self, text: str) -> dict[int, tuple[int, int, int]]:
-        """For each item found its smallest edit distance, first word and words there."""
-        words = word_hashes(text, PLAIN)
-        if len(words) < 2 or not len(self.pairs):
-            return {}
-        pairs = shingles(words, 2)
-        known = self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
-        if known.sum() < self.least:
-            return {}
-        found: dict[int, tuple[int, int, int]] = {}
-        sums = np.concatenate([[0], np.cumsum(known)])
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, edit distance, first word, words), the nearest place of
+        each item in each text."""
+        each = [word_hashes(t, PLAIN) for t in texts]
+        if not len(self.pairs) or not any(map(len, each)):
+            return
+        longest = max(self.buckets)
+        sizes = np.array([len(w) + 1 for w in each])
+        # one array of all texts, each closed by a word that equals no other
+        words = np.concatenate([x for w in each for x in (w, [END])]).astype(np.uint64)
+        sums = np.concatenate([[0], np.cumsum(self._known(words))])
+        reach = np.minimum(np.arange(len(words)) + longest - 1, len(sums) - 1)
+        busy = sums[reach] - sums[: len(words)] >= self.least
+        bounds = np.cumsum(sizes) - sizes
+        chosen = np.flatnonzero(np.logical_or.reduceat(busy, bounds))
+        if not len(chosen):
+            return
+        words = np.concatenate([x for t in chosen for x in (each[t], [END])]).astype(np.uint64)
+        sums = np.concatenate([[0], np.cumsum(self._known(words))])
+        ends = np.cumsum(sizes[chosen]) - 1
+        text_of = np.repeat(np.arange(len(chosen)), sizes[chosen])
+        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        places = np.arange(len(words))
         for length, buckets in self.buckets.items():
-            most = self.edits(length)
-            starts = np.arange(max(0, len(words) - length + most + 1))
-            ends = np.minimum(starts + length - 1, len(pairs))
-            starts = starts[sums[ends] - sums[np.minimum(starts, ends)] >= self.shared_pairs(length)]
-            if not len(starts):
-                continue
-            table = self.tables[length]
-            hashed = self.hashes(words, starts, length)
-            met = table[np.minimum(np.searchsorted(table, hashed), len(table) - 1)] == hashed
-            pairs_met = {(int(s), i) for s, r in zip(*np.nonzero(met)) for i in buckets[int(hashed[s, r])]}
-            for s, i in sorted(pairs_met):
-                start = int(starts[s])
-                distance = edit_distance(self.words[i], words[start : start + length], most)
-                if distance <= most and (i not in found or (distance, start) < found[i][:2]):
-                    found[i] = (distance, start, min(length, len(words) - start))
-        return found
+            most, table = self.edits(length), self.tables[length]
+            reach = np.minimum(places + length - 1, len(sums) - 1)
+            starts = np.flatnonzero(sums[reach] - sums[: len(words)] >= self.shared_pairs(length))
+            stops = np.minimum(starts + length, ends[text_of[starts]])
+            enough = stops - starts >= length - most
+            starts, stops = starts[enough], stops[enough]
+            for part in range(0, len(starts), 20_000):
+                first, last = starts[part : part + 20_000], stops[part : part + 20_000]
+                hashed = self.hashes(words, first, last, length)
+                met = table[np.minimum(np.searchsorted(table, hashed), len(table) - 1)] == hashed
+                votes: dict[tuple[int, int], int] = defaultdict(int)
+                for s, r in zip(*(x.tolist() for x in np.nonzero(met))):
+                    for i in buckets[int(hashed[s, r])]:
+                        votes[s, i] += 1
+                for (s, i), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
+                    key = int(text_of[first[s]]), i
+                    if found.get(key, (1,))[0] == 0:
+                        continue
+                    distance = edit_distance(self.words[i], words[first[s] : last[s]], most)
+                    place = (distance, int(first[s]), int(last[s] - first[s]))
+                    if distance <= most and place < found.get(key, (most + 1,)):
+                        found[key] = place
+        begins = ends - sizes[chosen] + 1
+        for (t, i), (distance, start, n) in found.items():
+            yield int(chosen[t]), i, distance, start - int(begins[t]), n
+
+    def _known(self, words: np.ndarray) -> np.ndarray:
+        pairs = shingles(words, 2)
+        return self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
 
 
 def contaminated_documents(
@@ -165,10 +186,10 @@ def contaminated_documents(
 
         def run(batches: Iterator, index=index) -> Iterator:
             for batch in batches:
-                rows = []
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    rows += [(doc, item, *where) for item, where in index.value.matches(text or "").items()]
-                yield record_batch(rows, arrow)
+                ids, texts = (c.to_pylist() for c in batch.columns)
+                for at in range(0, len(texts), 1000):
+                    own = [t or "" for t in texts[at : at + 1000]]
+                    yield record_batch([(ids[at + t], *found) for t, *found in index.value.matches(own)], arrow)
 
         now = texts.mapInArrow(run, schema)
         found = now if found is None else found.unionByName(now)

@@ -13,7 +13,7 @@ import re
 from functools import lru_cache
 
 #: Pieces that a worker remembers; later ones are encoded each time they occur.
-MEMO_PIECES = 1_500_000
+MEMO_PIECES = 1_100_000
 BESIDE_SPACE = re.compile(r"\s\s")
 
 
