@@ -22,7 +22,8 @@ from tunelake.llm.wordhash import PLAIN, mixed, shingles, word_hashes
 
 #: Items whose hashes one pass over the documents carries (about 100 MB).
 ITEMS_PER_PASS = 50_000
-STRETCH = 3
+#: Steps of a walk for each word; by then most walks are at the end.
+STRETCH = 2
 END = np.uint64(0)
 
 
@@ -42,10 +43,15 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return int(min(row[-1], most + 1))
 
 
+def _among(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in the sorted ``table``, which isn't empty."""
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
 class WindowHashes:
     """``repeats`` hashes of embedded word sequences, each of ``samples`` places."""
 
-    def __init__(self, repeats: int = 40, samples: int = 3, walks: int = 5, seed: int = 7):
+    def __init__(self, repeats: int = 40, samples: int = 4, walks: int = 5, seed: int = 7):
         self.repeats, self.samples, self.walks = repeats, samples, walks
         self.random = np.random.default_rng(seed).integers(0, 1 << 62, (repeats, samples))
 
@@ -76,6 +82,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], similarity: float, hashes: WindowHashes, least_words: int):
         self.hashes, self.similarity = hashes, similarity
         self.words = {i: w for i, text in items if len(w := word_hashes(text, PLAIN)) >= least_words}
+        self.sorted = {i: np.sort(w) for i, w in self.words.items()}
         by_length = defaultdict(list)
         for i, w in self.words.items():
             by_length[len(w)].append(i)
@@ -86,8 +93,10 @@ class ItemIndex:
                 for h in hashes(self.words[i], np.array([0]), np.array([length]), length)[0].tolist():
                     found[h].append(i)
         self.tables = {length: np.sort(np.fromiter(b, dtype=np.uint64)) for length, b in self.buckets.items()}
-        pairs = [shingles(w, 2) for w in self.words.values()]
-        self.pairs = np.unique(np.concatenate(pairs)) if pairs else np.empty(0, dtype=np.uint64)
+        self.pairs_of = {
+            length: np.unique(np.concatenate([shingles(self.words[i], 2) for i in ids])) for length, ids in by_length.items()
+        }
+        self.pairs = np.unique(np.concatenate([*self.pairs_of.values(), np.empty(0, dtype=np.uint64)]))
         self.least = min((self.shared_pairs(n) for n in by_length), default=1)
 
     def edits(self, length: int) -> int:
@@ -107,7 +116,7 @@ class ItemIndex:
         sizes = np.array([len(w) + 1 for w in each])
         # one array of all texts, each closed by a word that equals no other
         words = np.concatenate([x for w in each for x in (w, [END])]).astype(np.uint64)
-        sums = np.concatenate([[0], np.cumsum(self._known(words))])
+        sums = np.concatenate([[0], np.cumsum(_among(self.pairs, shingles(words, 2)))])
         reach = np.minimum(np.arange(len(words)) + longest - 1, len(sums) - 1)
         busy = sums[reach] - sums[: len(words)] >= self.least
         bounds = np.cumsum(sizes) - sizes
@@ -115,13 +124,17 @@ class ItemIndex:
         if not len(chosen):
             return
         words = np.concatenate([x for t in chosen for x in (each[t], [END])]).astype(np.uint64)
-        sums = np.concatenate([[0], np.cumsum(self._known(words))])
+        pairs = shingles(words, 2)
+        known = np.flatnonzero(_among(self.pairs, pairs))
         ends = np.cumsum(sizes[chosen]) - 1
         text_of = np.repeat(np.arange(len(chosen)), sizes[chosen])
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         places = np.arange(len(words))
         for length, buckets in self.buckets.items():
             most, table = self.edits(length), self.tables[length]
+            own = np.zeros(len(pairs), dtype=np.int64)
+            own[known] = _among(self.pairs_of[length], pairs[known])
+            sums = np.concatenate([[0], np.cumsum(own)])
             reach = np.minimum(places + length - 1, len(sums) - 1)
             starts = np.flatnonzero(sums[reach] - sums[: len(words)] >= self.shared_pairs(length))
             stops = np.minimum(starts + length, ends[text_of[starts]])
@@ -130,7 +143,7 @@ class ItemIndex:
             for part in range(0, len(starts), 20_000):
                 first, last = starts[part : part + 20_000], stops[part : part + 20_000]
                 hashed = self.hashes(words, first, last, length)
-                met = table[np.minimum(np.searchsorted(table, hashed), len(table) - 1)] == hashed
+                met = _among(table, hashed)
                 votes: dict[tuple[int, int], int] = defaultdict(int)
                 for s, r in zip(*(x.tolist() for x in np.nonzero(met))):
                     for i in buckets[int(hashed[s, r])]:
@@ -139,7 +152,10 @@ class ItemIndex:
                     key = int(text_of[first[s]]), i
                     if found.get(key, (1,))[0] == 0:
                         continue
-                    distance = edit_distance(self.words[i], words[first[s] : last[s]], most)
+                    window = words[first[s] : last[s]]
+                    if (~_among(self.sorted[i], window)).sum() > most:  # each foreign word is an edit
+                        continue
+                    distance = edit_distance(self.words[i], window, most)
                     place = (distance, int(first[s]), int(last[s] - first[s]))
                     if distance <= most and place < found.get(key, (most + 1,)):
                         found[key] = place
@@ -147,10 +163,6 @@ class ItemIndex:
         for (t, i), (distance, start, n) in found.items():
             yield int(chosen[t]), i, distance, start - int(begins[t]), n
 
-    def _known(self, words: np.ndarray) -> np.ndarray:
-        pairs = shingles(words, 2)
-        return self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
-
 
 def contaminated_documents(
     docs: DataFrame,
