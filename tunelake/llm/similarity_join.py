@@ -26,7 +26,7 @@ from tunelake.operators.joins import broadcast_if_small
 
 #: Frequent shingles that are known when rare ones are chosen.  Any choice gives
 #: the same links; knowing them keeps pools small.
-KNOWN_FREQUENT = 200_000
+KNOWN_FREQUENT = 4_000_000
 #: Sets, and shingles, that one task compares.
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 4_000_000
@@ -68,7 +68,7 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
 
         def shared():
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 4
+            often = counts >= 2
             held.clear()
             none = pa.nulls(int(often.sum()), pa.int64())
             columns = [none] * 4 + [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))]
@@ -83,7 +83,7 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
                 if len(found) and name not in seen:
                     seen.add(name)
                     held.append(found)
-                if len(held) == 4096:
+                if len(held) == 8192:
                     yield shared()
             none = pa.nulls(len(rows), pa.int64())
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [none] * 4
