@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.text import trim_spaces
 
-_DECIMAL = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -10,9 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Milliseconds of the first and last moment in years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def epoch_ms_to_timestamp(c) -> Column:
-    """Exact millisecond conversion; NULL stays NULL."""
-    return F.timestamp_millis(_col(c))
+    """Exact millisecond conversion; NULL, or a time outside years 1 to 9999, gives NULL."""
+    ms = _col(c)
+    return F.timestamp_millis(F.when(ms.between(FIRST_MS, LAST_MS), ms))
 
 
 def weekday_monday_zero(c) -> Column:

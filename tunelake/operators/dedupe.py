@@ -41,8 +41,3 @@ def keep_one(
     return out.select(*[F.col(f"`{c}`") for c in keys], *[F.col("__kept").getField(c).alias(c) for c in rest]).select(
         *df.columns
     )
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct values of a projection."""
-    return df.select(*cols).distinct()

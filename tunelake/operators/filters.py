@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def filter_null_key(df: DataFrame, key: str) -> DataFrame:
     """Drop rows whose key is NULL; an empty string passes."""
     return df.where(F.col(key).isNotNull())
-
-
-def split_valid_corrupt(df: DataFrame, flag: str = "malformed") -> tuple[DataFrame, DataFrame]:
-    """Divide parsed rows into clean and malformed by a boolean flag column."""
-    return df.where(~F.col(flag)).drop(flag), df.where(F.col(flag)).drop(flag)

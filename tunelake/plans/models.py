@@ -53,7 +53,7 @@ def listener_features(events: DataFrame, plays: DataFrame) -> DataFrame:
     page_aggs = [F.count_if(F.col("page") == p).cast("double").alias(name) for name, p in PAGE_COUNTS.items()]
     ev = e.groupBy("user_id").agg(
         F.count_if(~F.col("page").isin(CANCEL_PAGES) | F.col("page").isNull()).cast("double").alias("events"),
-        F.max(F.col("page") == F.lit("Cancel Confirm")).alias("cancelled"),
+        F.coalesce(F.max(F.col("page") == F.lit("Cancel Confirm")), F.lit(False)).alias("cancelled"),
         ((F.max("ts") - F.min("registration")) / F.lit(86_400_000.0)).alias("tenure_days"),
         *page_aggs,
     )

@@ -39,9 +39,10 @@ def top_songs_month(songplays: DataFrame, songs: DataFrame, year: int, month: in
 
 
 def top_songs_each_month(songplays: DataFrame, songs: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` titles of every play month in one pass, with their rank."""
+    """Top ``n`` titles of every play month in one pass, with their rank.
+    Plays without a time belong to no month."""
     per_song = (
-        songplays.where(F.col("song_id").isNotNull())
+        songplays.where(F.col("song_id").isNotNull() & F.col("month").isNotNull())
         .groupBy("year", "month", "song_id")
         .agg(F.count(F.lit(1)).alias("plays"))
     )

@@ -86,6 +86,18 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jpath).toString()
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    found = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
+    return found.first()["data_type"]
+
+
 def register_tables(
     spark: SparkSession,
     database: str,
@@ -94,7 +106,7 @@ def register_tables(
     """Expose each folder as an external SQL table ``database.name``.
 
     Partitions already on disk are discovered from folder names.  A table
-    whose schema differs from the declared one is re-created; dropping an
+    whose schema or folder differs from the declared one is re-created; dropping an
     external table leaves its files alone.  A folder that no longer exists is
     reported and its table kept.  Returns one status dict per table.
     """
@@ -107,7 +119,10 @@ def register_tables(
             status.append({"table": name, "state": "missing"})
             continue
         exists = spark.catalog.tableExists(f"{database}.{name}")
-        if exists and spark.table(fq).schema.simpleString() != _ordered(schema, partition_by).simpleString():
+        if exists and (
+            spark.table(fq).schema.simpleString() != _ordered(schema, partition_by).simpleString()
+            or _full_path(spark, _location(spark, fq)) != _full_path(spark, path)
+        ):
             spark.sql(f"DROP TABLE {fq}")
             exists = False
         if not exists:
