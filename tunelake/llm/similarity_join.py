@@ -2,8 +2,8 @@
 
 The join is exact.  Texts with equal shingle sets form one class.  Two classes
 can only link if they share one of their rarest shingles (as many as may be
-missing, and one more), so classes are first gathered into pools that share
-such a shingle.  Within a pool signature trees find the links.  A pool too
+missing, and one more) and are of about the same size, so classes are first
+gathered into pools that share such a shingle, apart for each band of sizes.  Within a pool signature trees find the links.  A pool too
 large for one task is dealt out in blocks: each block is linked by itself, then
 a few members of each group found, and at last every set outside the pool's
 main group with all blocks, so no pair in different groups goes unseen.
@@ -11,6 +11,7 @@ main group with all blocks, so no pair in different groups goes unseen.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,11 @@ from tunelake.llm.wordhash import mixed, shingles, word_hashes
 from tunelake.operators.graph import edge_components
 from tunelake.operators.joins import broadcast_if_small
 
-#: Frequent shingles that are known when rare ones are chosen.  Any choice gives
-#: the same links; knowing them keeps pools small.
-KNOWN_FREQUENT = 4_000_000
+#: Bits of the map of shared shingles, at most; 32 MB.  Any map gives the same
+#: links; one with few chance hits keeps pools small.
+MAP_BITS = 1 << 28
+#: Bits that one of Spark's bitmaps holds.
+BITMAP_BITS = 32_768
 #: Sets, and shingles, that one task compares.
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 4_000_000
@@ -44,21 +47,34 @@ def class_of(found: np.ndarray) -> int:
     return int((np.bitwise_xor.reduce(mixed(found + np.uint64(1))) + np.uint64(len(found))).view(np.int64)) or 1
 
 
-def rare_shingles(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def rare_shingles(found: np.ndarray, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """As many of the rarest shingles that a linked set shares one of them, and
-    whether each is frequent.  ``frequent`` is sorted."""
+    whether each is marked in ``shared``, a map of a power of two bits."""
     n = len(found)
     wanted = n - -(-percent * n // 100) + 1
-    common = np.zeros(n, dtype=bool)
-    if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] == found
+    place = found & np.uint64(8 * len(shared) - 1)
+    common = (shared[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
     picked = np.concatenate([np.flatnonzero(~common)[:wanted], np.flatnonzero(common)])[:wanted]
     return found[picked], common[picked]
 
 
+def shared_map(shingles: DataFrame) -> np.ndarray:
+    """The column ``shingle`` as a map of bits, eight for each where there is room."""
+    bits = min(MAP_BITS, max(BITMAP_BITS, 1 << (8 * shingles.count()).bit_length()))
+    place = F.col("shingle").bitwiseAND(bits - 1)
+    maps = shingles.groupBy(F.shiftright(place, 15).alias("n")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(BITMAP_BITS - 1)).alias("bits")
+    )
+    out = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+    for r in maps.toLocalIterator():  # the map itself, bounded by MAP_BITS
+        out[r["n"]] = np.frombuffer(r["bits"], dtype=np.uint8)
+    return out.ravel()
+
+
 def _classes(texts: DataFrame, size: int) -> DataFrame:
     """For each document its class; and shingles that several documents of a task share."""
-    schema = arrow_schema("doc_id long, text_hash long, class long, n_shingles long, shingle long, docs long")
+    ddl = "doc_id long, text_hash long, class long, n_shingles long, shingle long"
+    schema = arrow_schema(ddl)
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -71,7 +87,7 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
             often = counts >= 2
             held.clear()
             none = pa.nulls(int(often.sum()), pa.int64())
-            columns = [none] * 4 + [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))]
+            columns = [none] * 4 + [pa.array(values[often].view(np.int64))]
             return pa.RecordBatch.from_arrays(columns, schema=schema)
 
         for batch in batches:
@@ -87,15 +103,15 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
                     yield shared()
             none = pa.nulls(len(rows), pa.int64())
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [none] * 4
-            yield pa.RecordBatch.from_arrays([*columns, none, none], schema=schema)
+            yield pa.RecordBatch.from_arrays([*columns, none], schema=schema)
         if held:
             yield shared()
 
-    return texts.mapInArrow(run, "doc_id long, text_hash long, class long, n_shingles long, shingle long, docs long")
+    return texts.mapInArrow(run, ddl)
 
 
-def _postings(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    known = texts.sparkSession.sparkContext.broadcast(frequent)
+def _postings(texts: DataFrame, shared: np.ndarray, size: int, percent: int) -> DataFrame:
+    known = texts.sparkSession.sparkContext.broadcast(shared)
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -104,9 +120,9 @@ def _postings(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -
         held: list[tuple] = []
 
         def out():
-            keys, names, salts = (np.concatenate(x) for x in zip(*held))
+            columns = [pa.array(np.concatenate(x)) for x in zip(*held)]
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names), pa.array(salts)], ["shingle", "class", "salt"])
+            return pa.RecordBatch.from_arrays(columns, ["shingle", "class", "salt", "n"])
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
@@ -115,19 +131,50 @@ def _postings(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -
                 if name and name not in seen:
                     seen.add(name)
                     keys, common = rare_shingles(found, known.value, percent)
-                    # a frequent shingle's classes meet in parts first
+                    # a shared shingle's classes meet in parts first
                     salts = np.where(common, name % SALTS + 1, 0).astype(np.int32)
-                    held.append((keys.view(np.int64), np.full(len(keys), name, dtype=np.int64), salts))
+                    held.append((keys.view(np.int64), np.full(len(keys), name), salts, np.full(len(keys), len(found))))
                     if len(held) == 2048:
                         yield out()
         if held:
             yield out()
 
-    return texts.select("text").mapInArrow(run, "shingle long, class long, salt int")
+    return texts.select("text").mapInArrow(run, "shingle long, class long, salt int, n long")
+
 
+def _pools(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``classes`` with their ``pool``; sets that can link have one in common.
 
-def _hubs(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.withColumn("hub", F.min("class").over(Window.partitionBy(*keys)))
+    A size lies in a band of its own, as wide as the sizes of linked sets can
+    differ, so linked sets are in the same band or in neighbouring ones.  Each
+    set takes part in its own band and in the next.
+    """
+    width = max(math.log(100 / percent), 0.001) * 1.0001
+    band = F.floor(F.log("n") / width).cast("int")
+    node = lambda name: F.xxhash64(name, "band")
+
+    # sets that share a shingle, each tied to the smallest of them in both bands
+    near = Window.partitionBy("shingle", "salt").orderBy("own")
+    hub = lambda low, high: F.min("class").over(near.rangeBetween(low, high))
+    met = postings.withColumn("own", band).withColumns({"below": hub(-1, 0), "above": hub(0, 1)})
+    met = met.where("salt > 0 OR class != below OR class != above")
+    both = F.array(
+        F.struct(F.col("own").alias("band"), F.col("below").alias("hub")),
+        F.struct((F.col("own") + 1).alias("band"), F.col("above").alias("hub")),
+    )
+    met = met.select("shingle", "salt", "class", F.inline(both)).where("salt > 0 OR class != hub")
+    met = written(met, "shared-shingles")
+    parts = met.where("salt > 0").select("shingle", "band", F.col("hub").alias("class")).distinct()
+    parts = parts.withColumn("hub", F.min("class").over(Window.partitionBy("shingle", "band")))
+    ties = met.select("class", "band", "hub").unionByName(parts.select("class", "band", "hub")).where("class != hub")
+    found = edge_components(ties.select(node("class").alias("a"), node("hub").alias("b")), "a", "b")
+
+    placed = classes.withColumn("own", band).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+    placed = placed.withColumn("node", node("class")).join(found, "node").withColumnRenamed("component", "pool")
+    placed = written(placed.select("class", "text_hash", "n", "pool", (F.col("own") < F.col("band")).alias("lower")), "pools")
+    # sets that are all of their band's own size meet in the next band too
+    needed = placed.groupBy("pool").agg(F.max("lower").alias("needed")).where("needed").select("pool")
+    return placed.join(needed, "pool").drop("lower")
 
 
 def _linked(texts: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
@@ -143,13 +190,16 @@ def _linked(texts: DataFrame, tasks: DataFrame, size: int, percent: int) -> Data
 
     def sets(batches: Iterator) -> Iterator:
         seen: set[tuple] = set()
+        last = None
         for batch in batches:
             rows = []
             for text, *place in zip(*(c.to_pylist() for c in batch.columns)):
                 if (own := tuple(place)) not in seen:
                     seen.add(own)
-                    found = shingle_set(text, size)
-                    if class_of(found) == own[2]:
+                    if text != last:
+                        last, found = text, shingle_set(text, size)
+                        name = class_of(found)
+                    if name == own[2]:
                         rows.append((*own, found.tobytes()))
                 if len(rows) == 2000:
                     yield record_batch(rows, arrow)
@@ -237,23 +287,14 @@ def similar_documents(
     )
     texts = rows.select("doc_id", "text", "text_hash")
     read = written(_classes(texts, size), "shingle-classes")
-    known = read.where(F.col("docs").isNotNull()).groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    top = known.orderBy(F.desc("docs"), "shingle").limit(KNOWN_FREQUENT).select("shingle").toPandas()
-    frequent = np.sort(top["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    shared = shared_map(read.where(F.col("shingle").isNotNull()).select("shingle"))
 
-    members = read.where(F.col("docs").isNull() & (F.col("class") != 0))
+    members = read.where(F.col("shingle").isNull() & (F.col("class") != 0))
     classes = members.groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash"), F.max("n_shingles").alias("n")
     )
 
-    # classes that share a rare shingle, each tied to the smallest of them
-    met = _hubs(_postings(texts, frequent, size, percent), "shingle", "salt")
-    met = written(met.where((F.col("class") != F.col("hub")) | (F.col("salt") > 0)), "shared-shingles")
-    parts = met.where(F.col("salt") > 0).select("shingle", F.col("hub").alias("class")).distinct()
-    ties = met.select("class", "hub").unionByName(_hubs(parts, "shingle").select("class", "hub"))
-    pools = edge_components(ties.where(F.col("class") != F.col("hub")), "class", "hub")
-
-    pools = written(pools.select(F.col("node").alias("class"), F.col("component").alias("pool")).join(classes, "class"), "pools")
+    pools = written(_pools(_postings(texts, shared, size, percent), classes, percent), "needed-pools")
     large = pools.groupBy("pool").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
