@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tests.builders import event, events_df
+from tests.builders import EVENING, event, events_df
 from tunelake import schemas
 from tunelake.jobs import estimates, reports
 from tunelake.jobs import star as star_jobs
@@ -44,8 +44,8 @@ def test_stream_of_late_repeats_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="tunelake-stream-")
     landing = f"{base}/landing"
     # two deliveries (made up for the test); the second repeats an event weeks later
-    first = [dict(event(), source_file="a"), dict(event(itemInSession=1, ts=1_788_393_700_000), source_file="a")]
-    second = [dict(event(level="paid"), source_file="b"), dict(event(itemInSession=2, ts=1_788_393_900_000), source_file="b")]
+    first = [dict(event(), source_file="a"), dict(event(itemInSession=1, ts=EVENING + 100_000), source_file="a")]
+    second = [dict(event(level="paid"), source_file="b"), dict(event(itemInSession=2, ts=EVENING + 300_000), source_file="b")]
     cols = schemas.LISTEN_EVENTS.fieldNames()
     table = f"{base}/plays"
     for i, batch in enumerate((first, second)):
@@ -90,4 +90,4 @@ def test_users_table_is_updated_in_place(spark):
         spark, table, "user_id int, first_name string, last_name string, gender string, level string"
     )
     got = sorted((r.user_id, r.level) for r in users.collect())
-    assert got == [(5, "paid"), (6, "free")]
+    assert got == [(6, "free"), (41, "paid")]

@@ -23,8 +23,8 @@ def test_gate_passes_and_publishes_clean_feeds(spark):
     run = lake_job.publish_records(spark, sample_songs(spark), sample_events(spark), out)
     assert run.passed and run.written
     counts = {(r.table, r.year, r.month): r.rows for r in lake_job.read_back_counts(spark, out).collect()}
-    assert counts[("songplays", 2026, 9)] == 2
-    assert counts[("songs", None, None)] == 1 and counts[("songs", 2001, None)] == 1
+    assert counts[("songplays", 2026, 11)] == 3
+    assert counts[("songs", None, None)] == 1 and counts[("songs", 2011, None)] == 1
     assert counts[("users", None, None)] == 1
     assert os.path.isdir(os.path.join(out, "songs", "year=__HIVE_DEFAULT_PARTITION__"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.builders import event, events_df, song, songs_df
+from tests.builders import EVENING, event, events_df, song, songs_df
 from tunelake.jobs.common import feed
 from tunelake.plans import models, star
 
@@ -32,11 +32,11 @@ def test_fuzzy_matching_links_near_names(spark):
         song(song_id=f"S{i}", title=t, artist_id="A1", artist_name="Band", duration=200.0 + 10 * i)
         for i, t in enumerate(titles)
     ])
-    exact = [event(itemInSession=i, ts=1_788_393_600_000 + i, song=t, artist="Band", length=200.0 + 10 * i)
+    exact = [event(itemInSession=i, ts=EVENING + i, song=t, artist="Band", length=200.0 + 10 * i)
              for i, t in enumerate(titles)]
     near = [
-        event(itemInSession=20, ts=1_788_393_700_000, song="Red Sky ", artist="band", length=210.4),
-        event(itemInSession=21, ts=1_788_393_700_001, song="COLD MOON", artist="Band", length=230.7),
+        event(itemInSession=20, ts=EVENING + 100_000, song="Red Sky ", artist="band", length=210.4),
+        event(itemInSession=21, ts=EVENING + 100_001, song="COLD MOON", artist="Band", length=230.7),
     ]
     plays = star.clean_plays(events_df(spark, exact + near))
     songs, artists = star.dim_songs(cat), star.dim_artists(cat)

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.builders import BASE_EVENT
+from tests.builders import BASE_EVENT, BASE_SONG
 from tunelake import schemas
 from tunelake.plans import lake_job
 from tunelake.sources import json_lines, lake
@@ -22,12 +22,11 @@ def write_lines(path, lines):
 def test_raw_folders_to_published_lake(spark):
     root = tempfile.mkdtemp(prefix="tunelake-raw-")
     # feeds made up for the test, nested as delivered
-    song = dict(num_songs=1, artist_id="AR1", artist_latitude=1.0, artist_longitude=2.0, artist_location="Town",
-                artist_name="Band", song_id="SO1", title="World", duration=180.0, year=1999)
+    song = BASE_SONG | {"year": 1999}
     write_lines(f"{root}/song_data/A/B/C/TR1.json", [json.dumps(song)])
     write_lines(f"{root}/song_data/A/B/D/TR2.json", [json.dumps(dict(song, song_id="SO2", title="Other"))])
     ev = dict(BASE_EVENT)
-    write_lines(f"{root}/log_data/2026/09/2026-09-03-events-00.json", [
+    write_lines(f"{root}/log_data/2026/11/2026-11-15-events-00.json", [
         json.dumps(ev), "", '{"event": 1, broken', json.dumps(dict(ev, itemInSession=1, ts=ev["ts"] + 1000)),
     ])
     songs = json_lines.read_raw_lines(spark, f"{root}/song_data")
@@ -38,7 +37,7 @@ def test_raw_folders_to_published_lake(spark):
     q = spark.read.text(f"{out}/{lake_job.QUARANTINE}").collect()
     assert [r.value for r in q] == ['{"event": 1, broken']
     sp = lake.read_table(spark, f"{out}/songplays", schemas.SONGPLAYS)
-    assert sp.count() == 2 and sp.where(F.col("song_id") == "SO1").count() == 2
+    assert sp.count() == 2 and sp.where(F.col("song_id") == "SOCOPPER").count() == 2
 
 
 def test_reregistration_picks_up_partitions_and_schema(spark):
@@ -63,9 +62,8 @@ def test_command_line_publishes(spark):
 
     root = tempfile.mkdtemp(prefix="tunelake-cli-")
     # feeds made up for the test
-    song = dict(num_songs=1, artist_id="AR1", artist_latitude=None, artist_longitude=None, artist_location="Town",
-                artist_name="Band", song_id="SO1", title="World", duration=180.0, year=2001)
+    song = BASE_SONG | {"year": 2001}
     write_lines(f"{root}/raw/song_data/A/TR1.json", [json.dumps(song)])
-    write_lines(f"{root}/raw/log_data/2026/09/2026-09-03-events-00.json", [json.dumps(dict(BASE_EVENT))])
+    write_lines(f"{root}/raw/log_data/2026/11/2026-11-15-events-00.json", [json.dumps(dict(BASE_EVENT))])
     assert main(["--input", f"{root}/raw", "--output", f"{root}/lake"]) == 0
     assert lake.read_table(spark, f"{root}/lake/songplays", schemas.SONGPLAYS).count() == 1

@@ -58,7 +58,7 @@ def test_sessions_and_cohorts(spark):
     ]
     _, _, plays, _ = build(spark, [song()], events)
     s = {r.session_id: (r.user_id, r.plays, r.length_s) for r in reports.session_summary(plays).collect()}
-    assert s == {1: (5, 2, 90.0), 2: (5, 1, 0.0), 3: (6, 1, 0.0)}
+    assert s == {1: (41, 2, 90.0), 2: (41, 1, 0.0), 3: (6, 1, 0.0)}
     coh = sorted(tuple(r) for r in reports.retention_cohorts(plays).collect())
     assert coh == [(2026, 12, 2026, 12, 1), (2026, 12, 2027, 1, 1), (2027, 1, 2027, 1, 1)]
     assert plays.where(F.col("user_id") == 6).count() == 1
