@@ -1,6 +1,6 @@
 """Run the lake job as one command.
 
-    spark-submit -m tunelake --input <raw root> --output <lake root>
+    spark-submit --py-files tunelake.zip tunelake/__main__.py --input <raw root> --output <lake root>
     python -m tunelake --input <raw root> --output <lake root>
 
 The raw root holds ``song_data/`` and ``log_data/`` with JSON files at any
