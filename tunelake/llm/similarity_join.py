@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from tunelake.llm.signature_tree import SignatureTree, link
 from tunelake.llm.tables import arrow_schema, packed, record_batch, unpacked, written
-from tunelake.llm.wordhash import mixed, shingles, word_hashes
+from tunelake.llm.wordhash import distinct, mixed, shingles, word_hashes
 from tunelake.operators.graph import edge_components
 from tunelake.operators.joins import broadcast_if_small
 
@@ -37,7 +37,7 @@ SALTS = 64
 
 
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
-    return np.unique(shingles(word_hashes(text or ""), size))
+    return distinct(shingles(word_hashes(text or ""), size))
 
 
 def class_of(found: np.ndarray) -> int:
@@ -83,11 +83,10 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
         held: list[np.ndarray] = []
 
         def shared():
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 2
+            values = np.sort(np.concatenate(held))
             held.clear()
-            none = pa.nulls(int(often.sum()), pa.int64())
-            columns = [none] * 4 + [pa.array(values[often].view(np.int64))]
+            often = distinct(values[1:][values[1:] == values[:-1]])
+            columns = [pa.nulls(len(often), pa.int64())] * 4 + [pa.array(often.view(np.int64))]
             return pa.RecordBatch.from_arrays(columns, schema=schema)
 
         for batch in batches:

@@ -73,7 +73,14 @@ def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
         return words
     size = min(size, len(words))
     n = len(words) - size + 1
-    total = np.full(n, size, dtype=np.uint64)
-    for i in range(size):
-        total = mixed(total + words[i : i + n])
-    return total
+    total = words[:n] + np.uint64(size)
+    for i in range(1, size):
+        total *= np.uint64(BASE)
+        total += words[i : i + n]
+    return mixed(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values of ``hashes``, in order."""
+    found = np.sort(hashes)
+    return found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
