@@ -10,7 +10,7 @@ from tests.builders import sample_events, sample_songs
 from tunelake import schemas
 from tunelake.jobs import lake as lake_jobs
 from tunelake.jobs import star as star_jobs
-from tunelake.plans import lake_job, star
+from tunelake.plans import incremental, lake_job, star
 from tunelake.sources import lake
 
 
@@ -22,6 +22,7 @@ def test_gate_passes_and_publishes_clean_feeds(spark):
     out = fresh()
     run = lake_job.publish_records(spark, sample_songs(spark), sample_events(spark), out)
     assert run.passed and run.written
+    assert (run.plays, run.matched) == (3, 2)
     counts = {(r.table, r.year, r.month): r.rows for r in lake_job.read_back_counts(spark, out).collect()}
     assert counts[("songplays", 2026, 11)] == 3
     assert counts[("songs", None, None)] == 1 and counts[("songs", 2011, None)] == 1
@@ -101,6 +102,31 @@ def test_append_and_backfill_equal_full_fact(spark, sf001):
     )
 
 
+def test_append_stopped_between_its_writes_adds_each_play_once(spark, monkeypatch):
+    table, keys = f"{fresh()}/songplays", f"{fresh()}/keys"
+    songs, artists = star.dim_songs(sample_songs(spark)), star.dim_artists(sample_songs(spark))
+    plays = star.clean_plays(sample_events(spark))
+
+    def append(found, load):
+        return incremental.append_new_plays(spark, table, keys, found, songs, artists, load)
+
+    assert append(plays.where("itemInSession = 0"), "monday") == 1
+    write = lake.write_partitioned
+
+    def stops_at_keys(df, path, *args):
+        if path == keys:
+            raise RuntimeError("stopped")
+        write(df, path, *args)
+
+    with monkeypatch.context() as m:
+        m.setattr(lake, "write_partitioned", stops_at_keys)
+        with pytest.raises(RuntimeError):
+            append(plays, "tuesday")
+    for load, added in [("tuesday", 2), ("tuesday", 2), ("wednesday", 0)]:
+        assert append(plays, load) == added
+        assert lake.read_table(spark, table, schemas.SONGPLAYS).count() == 3
+
+
 def test_catalog_registration_counts(spark, sf001):
     rows = {r.table: r for r in lake_jobs.catalog_register(spark, sf001, database="tunelake_test").collect()}
     assert rows["artists"].partitions == 0 and rows["users"].partitions == 0

@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.builders import event, events_df, song, songs_df
+from tunelake.jobs import reports as report_jobs
 from tunelake.plans import reports, star
+from tunelake.schemas import LOG_COLUMNS
 
 DEC_2026 = int(dt.datetime(2026, 12, 5, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
@@ -62,3 +64,26 @@ def test_sessions_and_cohorts(spark):
     coh = sorted(tuple(r) for r in reports.retention_cohorts(plays).collect())
     assert coh == [(2026, 12, 2026, 12, 1), (2026, 12, 2027, 1, 1), (2027, 1, 2027, 1, 1)]
     assert plays.where(F.col("user_id") == 6).count() == 1
+
+
+def test_level_report_reads_only_what_it_needs(spark, sf0001):
+    plan = report_jobs.plays_by_level(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    (read,) = [x for x in plan.splitlines() if "ReadSchema" in x]
+    read = read[read.index("ReadSchema") :]
+    assert {c for c in LOG_COLUMNS if f"{c}:" in read} == {*star.EVENT_KEY, "page", "level"}
+
+
+def test_plays_by_place_client_and_level(spark):
+    events = [
+        event(), event(), event(itemInSession=1, userId="6", location=None),
+        event(itemInSession=2, userAgent="Other/1", level="paid", ts=DEC_2026),
+    ]
+    _, artists, plays, fact = build(spark, [song()], events)
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    assert rows(reports.plays_by_location(plays)) == {("Harbour Town, QC", 2, 1), (None, 1, 1)}
+    assert rows(reports.plays_by_user_agent(plays)) == {("PocketPlayer/3.2", 2, 2), ("Other/1", 1, 1)}
+    assert rows(reports.plays_by_level(fact)) == {("free", 2), ("paid", 1)}
+    assert rows(reports.plays_by_level_month(fact)) == {(2026, 11, "free", 2), (2026, 12, "paid", 1)}
+    assert rows(reports.match_rate_by_month(fact)) == {(2026, 11, 2, 2, 1.0), (2026, 12, 1, 1, 1.0)}
+    assert rows(reports.artist_listeners(fact)) == {("ARLARKS", 2, 3)}
+    assert rows(reports.top_artists_month(fact, artists, 2026, 11)) == {("ARLARKS", "The Tin Larks", 2)}

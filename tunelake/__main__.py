@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
         args.output,
     )
     print(f"malformed log lines quarantined: {run.malformed}")
+    print(f"plays linked to a catalog song: {run.matched} of {run.plays}")
     for r in run.report:
         print(f"  {r['table']:<10} {r['rows']:>10} rows  dup={r['duplicate_keys']} null={r['null_keys']}  [{r['status']}]")
     print("published" if run.written else "not published: a key check failed")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.jobs.common import feed, songplays, songs_and_artists
+from tunelake.functions import surrogate_key
+from tunelake.jobs.common import feed, plays, songs_and_artists
 from tunelake.plans import audits as A
 
 
@@ -46,4 +47,5 @@ def user_id_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplay_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.songplay_id_collisions(songplays(spark, data_dir))
+    ids = surrogate_key("user_id", "sessionId", "ts").alias("songplay_id")
+    return A.songplay_id_collisions(plays(spark, data_dir, []).select(ids))

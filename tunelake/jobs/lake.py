@@ -41,19 +41,15 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One action: the five checks are a single plan whose scans are
     column-pruned per branch, which is cheaper than caching the shared
-    inputs (the full build, with six actions, does cache them).
+    inputs (the full build, with six actions, writes them first).
     """
     s = star.build_star(feed(spark, data_dir, "song_records"), feed(spark, data_dir, "listen_events"))
     return lake_job.check_star(s)
 
 
 def _publish_unchecked(spark: SparkSession, data_dir: str, out: str) -> None:
-    s = star.build_star(feed(spark, data_dir, "song_records"), feed(spark, data_dir, "listen_events"), persist=True)
-    try:
-        lake_job.write_star(s, out)
-    finally:
-        for df in (s.songs, s.artists, s.plays, s.songplays):
-            df.unpersist()
+    s = star.build_star(feed(spark, data_dir, "song_records"), feed(spark, data_dir, "listen_events"), staged=True)
+    lake_job.write_star(s, out)
 
 
 def curated_write_partitioned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -141,14 +137,10 @@ def songplays_append_dedup(spark: SparkSession, data_dir: str, cut: str = DEFAUL
     table, keys = f"{base}/songplays", f"{base}/_loaded_keys"
     events = feed(spark, data_dir, "listen_events")
     _, songs, artists = _plays_songs_artists(spark, data_dir)
-    first = star.clean_plays(events.where(F.col("source_file") < F.lit(cut))).persist()
-    try:
-        lake.write_partitioned(star.fact_songplays(first, songs, artists), table, ["year", "month"])
-        lake.write_partitioned(incremental.event_keys(first), keys, [])
-    finally:
-        first.unpersist()
-    batch = star.clean_plays(events.where(F.col("source_file") >= F.lit(cut)))
-    incremental.append_new_plays(spark, table, keys, batch, songs, artists)
+    file = F.col("source_file")
+    for load, files in {"first": file < F.lit(cut), "second": file >= F.lit(cut)}.items():
+        batch = star.clean_plays(events.where(files), star.FACT_FIELDS)
+        incremental.append_new_plays(spark, table, keys, batch, songs, artists, load)
     return _partition_rows(spark, table)
 
 
@@ -157,11 +149,12 @@ def late_data_backfill(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CU
     use_utc(spark)
     table = scratch_dir(spark, "songplays")
     events = feed(spark, data_dir, "listen_events")
-    all_plays, songs, artists = _plays_songs_artists(spark, data_dir, events)
+    _, songs, artists = _plays_songs_artists(spark, data_dir, events)
     first = star.clean_plays(events.where(F.col("source_file") < F.lit(cut)))
     lake.write_partitioned(star.fact_songplays(first, songs, artists), table, ["year", "month"])
     batch = star.clean_plays(events.where(F.col("source_file") >= F.lit(cut)))
     months = incremental.touched_months(batch)
+    all_plays = star.clean_plays(events.where(incremental.sent_in(months)), star.FACT_FIELDS)
     incremental.backfill_touched_months(table, all_plays, songs, artists, months)
     counts = _partition_rows(spark, table)
     touched = spark.createDataFrame(months, "year int, month int").withColumn("rewritten", F.lit(True))

@@ -12,14 +12,17 @@
 
 from __future__ import annotations
 
+import calendar
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.functions.timeparts import FIRST_MS, LAST_MS
 from tunelake.operators import keep_one
 from tunelake.plans import star
 from tunelake.schemas import SONGPLAYS
+from tunelake.session import written
 from tunelake.sources import lake
 
 USER_ORDER = ["ts", "sessionId", "itemInSession"]
@@ -69,30 +72,32 @@ def append_new_plays(
     batch_plays: DataFrame,
     songs: DataFrame,
     artists: DataFrame,
+    load: str,
 ) -> int:
-    """Append the batch's plays that the table does not hold yet.
+    """Append the batch's plays that no other load has brought.
 
-    Returns the number of plays appended.  Only new files are added to the
-    affected partitions; existing files are never rewritten.
+    Returns the number of plays appended.  Both tables have partitions of
+    their own for each ``load``, and a load never looks at its own keys: after
+    a stop anywhere, running it again replaces what it had written.  Only the
+    keys of the batch's months are read.
     """
-    loaded = lake.read_table(spark, keys_table, EVENT_KEYS_SCHEMA)
-    new = batch_plays.join(loaded, _null_safe(batch_plays, loaded, star.EVENT_KEY), "left_anti").persist()
-    try:
-        n = new.count()
-        if n:
-            fact = star.fact_songplays(new, songs, artists)
-            lake.write_partitioned(fact, table, ["year", "month"], mode="append")
-            lake.write_partitioned(new.select(*star.EVENT_KEY), keys_table, [], mode="append")
-        return n
-    finally:
-        new.unpersist()
+    new = batch_plays
+    if lake.path_exists(spark, keys_table):
+        known = lake.read_table(spark, keys_table, EVENT_KEYS_SCHEMA)
+        known = known.where(_month_filter(touched_months(batch_plays)) & (F.col("load") != load))
+        new = batch_plays.join(known, _null_safe(batch_plays, known, star.EVENT_KEY), "left_anti")
+    new = written(new, "new-plays")
+    parts = ["year", "month", "load"]
+    fact = star.fact_songplays(new, songs, artists).withColumn("load", F.lit(load))
+    lake.write_partitioned(fact, table, parts)
+    month = {"year": F.year("start_time"), "month": F.month("start_time"), "load": F.lit(load)}
+    lake.write_partitioned(new.withColumns(month).select(*star.EVENT_KEY, *parts), keys_table, parts)
+    return new.count()
 
 
-def event_keys(plays: DataFrame) -> DataFrame:
-    return plays.select(*star.EVENT_KEY)
-
-
-EVENT_KEYS_SCHEMA = "userId string, sessionId bigint, itemInSession bigint, ts bigint"
+EVENT_KEYS_SCHEMA = (
+    "userId string, sessionId bigint, itemInSession bigint, ts bigint, year int, month int, load string"
+)
 
 
 def touched_months(batch_plays: DataFrame) -> list[tuple]:
@@ -104,6 +109,21 @@ def touched_months(batch_plays: DataFrame) -> list[tuple]:
     return sorted(((r["year"], r["month"]) for r in rows), key=lambda m: (m[0] is None, m))
 
 
+def sent_in(months: list[tuple]) -> Column:
+    """Whether an event's ``ts`` lies in one of ``months``, as ranges that the scan can skip files by."""
+
+    def first_ms(year: int, month: int) -> int:
+        return calendar.timegm((year + (month - 1) // 12, (month - 1) % 12 + 1, 1, 0, 0, 0)) * 1000
+
+    ts, found = F.col("ts"), F.lit(False)
+    for year, month in months:
+        if year is None:
+            found = found | ts.isNull() | (ts < FIRST_MS) | (ts > LAST_MS)
+        else:
+            found = found | ((ts >= first_ms(year, month)) & (ts < first_ms(year, month + 1)))
+    return found
+
+
 def _month_filter(months: list[tuple]):
     conds = [
         F.col("year").eqNullSafe(F.lit(y).cast("int")) & F.col("month").eqNullSafe(F.lit(m).cast("int"))

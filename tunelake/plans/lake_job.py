@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tunelake.operators.quality import REPORT_COLUMNS, gate_report
 from tunelake.plans.star import Star, build_star
 from tunelake.schemas import LAKE_TABLES
+from tunelake.session import written
 from tunelake.sources import json_lines, lake
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ QUARANTINE = "_quarantine/log_data"
 class LakeRun:
     report: list = field(default_factory=list)
     malformed: int = 0
+    plays: int = 0
+    matched: int = 0
     written: bool = False
 
     @property
@@ -75,6 +78,8 @@ def publish_star(star: Star, out: str, gate: bool = True) -> LakeRun:
     run.report = [r.asDict() for r in check_star(star).collect()]
     for r in run.report:
         log.info("  %-10s %9d rows  dup=%d null=%d  [%s]", r["table"], r["rows"], r["duplicate_keys"], r["null_keys"], r["status"])
+    counts = star.songplays.agg(F.count("*").alias("plays"), F.count("song_id").alias("matched")).first()
+    run.plays, run.matched = counts["plays"], counts["matched"]
     if run.passed or not gate:
         write_star(star, out)
         run.written = True
@@ -85,27 +90,19 @@ def publish_lake(
     spark: SparkSession, song_lines: DataFrame, log_lines: DataFrame, out: str
 ) -> LakeRun:
     """The job from raw line tables (source_file, line_no, line)."""
-    classified = json_lines.classify_log_lines(log_lines).persist()
-    try:
-        malformed = classified.where(F.col("kind") == "malformed").select("line")
-        n_bad = quarantine_lines(malformed, out)
-        events = classified.where(F.col("kind") == "parsed").select(F.explode("events").alias("e")).select("e.*")
-        songs_raw = json_lines.parse_song_lines(song_lines)
-        run = publish_records(spark, songs_raw, events, out)
-        run.malformed = n_bad
-        return run
-    finally:
-        classified.unpersist()
+    text = F.when(F.col("kind") == "malformed", F.col("line")).alias("line")
+    classified = json_lines.classify_log_lines(log_lines).select("kind", "events", text)
+    classified = written(classified, "log-lines")
+    n_bad = quarantine_lines(classified.where(F.col("kind") == "malformed").select("line"), out)
+    events = classified.where(F.col("kind") == "parsed").select(F.explode("events").alias("e")).select("e.*")
+    run = publish_records(spark, json_lines.parse_song_lines(song_lines), events, out)
+    run.malformed = n_bad
+    return run
 
 
 def publish_records(spark: SparkSession, songs_raw: DataFrame, events: DataFrame, out: str) -> LakeRun:
     """The job from already parsed feeds."""
-    star = build_star(songs_raw, events, persist=True)
-    try:
-        return publish_star(star, out)
-    finally:
-        for df in (star.songs, star.artists, star.plays, star.songplays):
-            df.unpersist()
+    return publish_star(build_star(songs_raw, events, staged=True), out)
 
 
 def report_frame(spark: SparkSession, run: LakeRun) -> DataFrame:

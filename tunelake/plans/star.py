@@ -7,6 +7,7 @@ fields).  Extra columns such as ``source_file`` are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,10 +26,14 @@ from tunelake.functions import (
 from tunelake.operators import broadcast_if_small, filter_null_key, keep_one
 from tunelake.operators.joins import DEFAULT_BROADCAST_LIMIT
 from tunelake.schemas import LOG_COLUMNS
+from tunelake.session import written
 
 # Repeat deliveries of one event agree on these raw fields.
 EVENT_KEY = ["userId", "sessionId", "itemInSession", "ts"]
 MATCH_KEY = ["title_key", "artist_key", "duration_key"]
+# What the catalog match and the fact read of a play, next to its event key.
+NAME_FIELDS = ["song", "artist", "length"]
+FACT_FIELDS = [*NAME_FIELDS, "level", "location", "userAgent"]
 
 
 def dim_songs(songs_raw: DataFrame) -> DataFrame:
@@ -76,16 +81,18 @@ def identified_plays(events: DataFrame) -> DataFrame:
     )
 
 
-def clean_plays(events: DataFrame) -> DataFrame:
+def clean_plays(events: DataFrame, fields: Sequence[str] = LOG_COLUMNS) -> DataFrame:
     """Valid, identified, de-duplicated plays with ``user_id`` and ``start_time``.
 
     Repeat deliveries share (userId, sessionId, itemInSession, ts) with NULL
-    equal to NULL; one whole delivery is kept.
+    equal to NULL; one whole delivery is kept.  Besides the event key only
+    ``fields`` are read, compared and returned, so a report that needs few of
+    them scans and shuffles few.
     """
-    plays = identified_plays(events.select(*LOG_COLUMNS))
-    plays = keep_one(plays, EVENT_KEY)
+    fields = [c for c in LOG_COLUMNS if c in fields or c in EVENT_KEY]
+    plays = keep_one(identified_plays(events).select(*fields), EVENT_KEY)
     return plays.select(
-        *LOG_COLUMNS,
+        *fields,
         user_id_from_text("userId").alias("user_id"),
         epoch_ms_to_timestamp("ts").alias("start_time"),
     )
@@ -216,21 +223,22 @@ class Star:
 def build_star(
     songs_raw: DataFrame,
     events: DataFrame,
-    persist: bool = False,
+    staged: bool = False,
     broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT,
 ) -> Star:
-    """Build every table.  With ``persist`` the shared inputs (songs, artists,
-    plays) and the fact are cached, since each feeds several tables."""
+    """Build every table.  With ``staged`` the shared inputs (songs, artists,
+    plays) and the fact, which are read several times, are written once to the
+    shared scratch folder, so losing an executor costs none of them."""
     songs = dim_songs(songs_raw)
     artists = dim_artists(songs_raw)
     plays = clean_plays(events)
-    if persist:
-        songs, artists, plays = songs.persist(), artists.persist(), plays.persist()
+    if staged:
+        songs, artists, plays = written(songs, "songs"), written(artists, "artists"), written(plays, "plays")
     users = dim_users(plays)
     time_df = dim_time(plays)
     songplays = fact_songplays(plays, songs, artists, broadcast_limit)
-    if persist:
-        songplays = songplays.persist()
+    if staged:
+        songplays = written(songplays, "songplays")
     return Star(songs, artists, plays, users, time_df, songplays)
 
 

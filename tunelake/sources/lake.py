@@ -79,7 +79,7 @@ def partition_counts(
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -114,7 +114,7 @@ def register_tables(
     status = []
     for name, (path, schema, partition_by) in folders.items():
         fq = f"`{database}`.`{name}`"
-        if not _path_exists(spark, path):
+        if not path_exists(spark, path):
             log.warning("folder of %s is missing: %s; table left as it is", fq, path)
             status.append({"table": name, "state": "missing"})
             continue

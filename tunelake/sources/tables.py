@@ -9,6 +9,7 @@ from tunelake import schemas
 FEED_SCHEMAS = {
     "song_records": schemas.SONG_RECORDS,
     "listen_events": schemas.LISTEN_EVENTS,
+    "resumed_events": schemas.LISTEN_EVENTS,
     "song_lines": schemas.RAW_LINES,
     "log_lines": schemas.RAW_LINES,
 }
