@@ -11,9 +11,9 @@ from tunelake.llm.language_fit import judge_documents
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
 from tunelake.llm.similarity_join import similar_documents
-from tunelake.llm.tables import read_table, written
+from tunelake.llm.tables import read_table
 from tunelake.operators.joins import broadcast_if_small
-from tunelake.session import scratch_dir
+from tunelake.session import scratch_dir, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

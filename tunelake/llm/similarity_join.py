@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tunelake.llm.signature_tree import SignatureTree, link
-from tunelake.llm.tables import arrow_schema, packed, record_batch, unpacked, written
+from tunelake.llm.tables import arrow_schema, packed, record_batch, unpacked
 from tunelake.llm.wordhash import distinct, mixed, shingles, word_hashes
 from tunelake.operators.graph import edge_components
 from tunelake.operators.joins import broadcast_if_small
+from tunelake.session import written
 
 #: Bits of the map of shared shingles, at most; 32 MB.  Any map gives the same
 #: links; one with few chance hits keeps pools small.

@@ -1,5 +1,5 @@
-"""Helpers shared by the corpus operators: written intermediates and rows that
-keep the caller's columns apart from an operator's own."""
+"""Helpers shared by the corpus operators, among them rows that keep the
+caller's columns apart from an operator's own."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tunelake.session import scratch_dir
-
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -19,15 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read again, so
-    later steps neither recompute it nor depend on one executor."""
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case; all other letters stay as they are."""
     return F.translate(text, UPPER, UPPER.lower())

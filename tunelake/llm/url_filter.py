@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.tables import lower_ascii, packed, unpacked, written
+from tunelake.llm.tables import lower_ascii, packed, unpacked
+from tunelake.session import written
 
 #: Bits that one of Spark's bitmaps holds.
 BITMAP_BITS = 32_768

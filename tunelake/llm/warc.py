@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tunelake.llm.tables import arrow_schema, record_batch, written
+from tunelake.llm.tables import arrow_schema, record_batch
 from tunelake.operators.joins import broadcast_if_small
-from tunelake.session import cut_lineage
+from tunelake.session import cut_lineage, written
 
 MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
