@@ -146,6 +146,15 @@ def test_leaks_with_edits_are_found_and_others_left(spark):
     assert {doc for doc in expected if doc % 10 == 0} <= {r.doc_id for r in found}
 
 
+def test_items_that_share_an_id_or_have_none_are_all_searched(spark):
+    items = [(i, " ".join(words(200 + n, 20))) for n, i in enumerate([1, 1, 1, None, None, 2])]
+    rows = [(n, " ".join([*words(300 + n, 30), text])) for n, (_, text) in enumerate(items)]
+    found = contaminated_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, i) for n, (i, _) in enumerate(items)}
+
+
 def test_archives_keep_payloads_that_hold_records(spark):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     pages = [

@@ -77,11 +77,14 @@ class WindowHashes:
 
 
 class ItemIndex:
-    """Hashes of the items by length, and the word pairs that items hold."""
+    """Hashes of the items by length, and the word pairs that items hold.
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float, hashes: WindowHashes, least_words: int):
+    An item is known by its position in ``texts``.
+    """
+
+    def __init__(self, texts: list[str], similarity: float, hashes: WindowHashes, least_words: int):
         self.hashes, self.similarity = hashes, similarity
-        self.words = {i: w for i, text in items if len(w := word_hashes(text, PLAIN)) >= least_words}
+        self.words = {i: w for i, text in enumerate(texts) if len(w := word_hashes(text, PLAIN)) >= least_words}
         self.sorted = {i: np.sort(w) for i, w in self.words.items()}
         by_length = defaultdict(list)
         for i, w in self.words.items():
@@ -174,7 +177,7 @@ def contaminated_documents(
     text_col: str = "text",
     item_col: str = "item_id",
 ) -> DataFrame:
-    """One row for each document and benchmark item found in it.
+    """One row for each document and benchmark row found in it.
 
     ``distance`` is the smallest number of word edits between the item and a
     window of ``words`` words from word ``start`` on; at most the part of an
@@ -192,16 +195,18 @@ def contaminated_documents(
     for part in range(passes):
         # bounded by ITEMS_PER_PASS
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
+        item_ids = [r["item"] for r in own]
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([(-1 if r["item"] is None else r["item"], r["text"]) for r in own], similarity, hashes, least_words)
+            (item_ids, ItemIndex([r["text"] for r in own], similarity, hashes, least_words))
         )
 
         def run(batches: Iterator, index=index) -> Iterator:
+            item_ids, items = index.value
             for batch in batches:
                 ids, texts = (c.to_pylist() for c in batch.columns)
                 for at in range(0, len(texts), 1000):
                     own = [t or "" for t in texts[at : at + 1000]]
-                    yield record_batch([(ids[at + t], *found) for t, *found in index.value.matches(own)], arrow)
+                    yield record_batch([(ids[at + t], item_ids[i], *found) for t, i, *found in items.matches(own)], arrow)
 
         now = texts.mapInArrow(run, schema)
         found = now if found is None else found.unionByName(now)
