@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.rowcompare import normalize
 from tunelake.llm import language_fit, line_dedup, similarity_join, url_filter
-from tunelake.llm.decontamination import contaminated_documents
+from tunelake.llm.decontamination import ItemIndex, contaminated_documents
 from tunelake.llm.encoding import TextEncoder, tokenizer_file
 from tunelake.llm.license_scan import find_licenses
 from tunelake.llm.packing import deal_out, pack_documents
@@ -146,6 +146,19 @@ def test_leaks_with_edits_are_found_and_others_left(spark):
     assert {doc for doc in expected if doc % 10 == 0} <= {r.doc_id for r in found}
 
 
+@pytest.mark.parametrize("length", [8, 10, 59, 60, 100, 200])
+def test_every_leak_with_a_fifth_replaced_is_found(length):
+    items = [words(1000 * length + i, length) for i in range(40)]
+    texts = []
+    for i, item in enumerate(items):
+        changed = list(item)
+        for at in random.Random(i).sample(range(length), length // 5):
+            changed[at] = "other"
+        texts.append(" ".join([*words(i + 1, 30), *changed, *words(i + 2, 30)]))
+    found = ItemIndex([" ".join(w) for w in items], similarity=0.8, least_words=8).matches(texts)
+    assert {(t, i) for t, i, *_ in found} >= {(i, i) for i in range(40)}
+
+
 def test_items_that_share_an_id_or_have_none_are_all_searched(spark):
     items = [(i, " ".join(words(200 + n, 20))) for n, i in enumerate([1, 1, 1, None, None, 2])]
     rows = [(n, " ".join([*words(300 + n, 30), text])) for n, (_, text) in enumerate(items)]

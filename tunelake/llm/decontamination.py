@@ -1,11 +1,9 @@
 """Benchmark items that occur in documents, word for word or slightly edited.
 
-Every item-sized window of a document is a candidate.  Edit distance can't be
-hashed directly, so windows and items are embedded by a random walk that reads
-a word, writes it, and moves on or stays by a random bit of that word and step:
-sequences a few edits apart then mostly agree place by place.  Hashes of a few
-sampled places, repeated many times, bring equal places together, and the edit
-distance of each pair that meets is then computed exactly.
+An item is cut into one piece more than edits are allowed, so each place that is
+near enough holds at least one piece unchanged.  Documents are searched for the
+pieces, and the text around each hit is compared with the whole item.  Nothing
+is sampled: every place within the allowed edits is found.
 """
 
 from __future__ import annotations
@@ -18,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.tables import arrow_schema, record_batch
-from tunelake.llm.wordhash import PLAIN, mixed, shingles, word_hashes
+from tunelake.llm.wordhash import PLAIN, shingles, word_hashes
 
-#: Items whose hashes one pass over the documents carries (about 100 MB).
+#: Items whose pieces one pass over the documents carries (about 100 MB).
 ITEMS_PER_PASS = 50_000
-#: Steps of a walk for each word; by then most walks are at the end.
-STRETCH = 2
+#: Closes each text; no item holds it.
 END = np.uint64(0)
 
 
@@ -43,128 +40,84 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return int(min(row[-1], most + 1))
 
 
-def _among(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which of ``values`` are in the sorted ``table``, which isn't empty."""
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
-
-
-class WindowHashes:
-    """``repeats`` hashes of embedded word sequences, each of ``samples`` places."""
-
-    def __init__(self, repeats: int = 40, samples: int = 4, walks: int = 5, seed: int = 7):
-        self.repeats, self.samples, self.walks = repeats, samples, walks
-        self.random = np.random.default_rng(seed).integers(0, 1 << 62, (repeats, samples))
-
-    def __call__(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-        """A row of hashes for each window; ``length`` is that of the items it may equal."""
-        steps = STRETCH * length
-        padded = np.append(words, END)
-        out = np.empty((len(starts), self.repeats), dtype=np.uint64)
-        for walk in range(self.walks):
-            at, written = starts.copy(), np.empty((steps, len(starts)), dtype=np.uint64)
-            for step in range(steps):
-                inside = at < ends
-                here = padded[np.where(inside, at, len(words))]
-                written[step] = here
-                coins = mixed(here + np.uint64(1 + walk * 10_000 + step))
-                at = at + (inside & (coins & np.uint64(1)).astype(bool))
-            for r in range(walk, self.repeats, self.walks):
-                total = np.full(len(starts), r * 1000 + length, dtype=np.uint64)
-                for place in self.random[r] % steps:
-                    total = mixed(total + written[place])
-                out[:, r] = total
-        return out
-
-
 class ItemIndex:
-    """Hashes of the items by length, and the word pairs that items hold.
+    """Where each piece of the items lies.
 
     An item is known by its position in ``texts``.
     """
 
-    def __init__(self, texts: list[str], similarity: float, hashes: WindowHashes, least_words: int):
-        self.hashes, self.similarity = hashes, similarity
-        self.words = {i: w for i, text in enumerate(texts) if len(w := word_hashes(text, PLAIN)) >= least_words}
-        self.sorted = {i: np.sort(w) for i, w in self.words.items()}
-        by_length = defaultdict(list)
-        for i, w in self.words.items():
-            by_length[len(w)].append(i)
-        self.buckets: dict[int, dict[int, list]] = {}
-        for length, ids in by_length.items():
-            found = self.buckets.setdefault(length, defaultdict(list))
-            for i in ids:
-                for h in hashes(self.words[i], np.array([0]), np.array([length]), length)[0].tolist():
-                    found[h].append(i)
-        self.tables = {length: np.sort(np.fromiter(b, dtype=np.uint64)) for length, b in self.buckets.items()}
-        self.pairs_of = {
-            length: np.unique(np.concatenate([shingles(self.words[i], 2) for i in ids])) for length, ids in by_length.items()
-        }
-        self.pairs = np.unique(np.concatenate([*self.pairs_of.values(), np.empty(0, dtype=np.uint64)]))
-        self.least = min((self.shared_pairs(n) for n in by_length), default=1)
+    def __init__(self, texts: list[str], similarity: float, least_words: int):
+        self.words: dict[int, np.ndarray] = {}
+        self.similarity = similarity
+        by_size = defaultdict(list)
+        for i, text in enumerate(texts):
+            words = word_hashes(text, PLAIN)
+            if len(words) < max(least_words, 1):
+                continue
+            self.words[i] = words
+            pieces = self.edits(len(words)) + 1
+            size = max(len(words) // pieces, 1)
+            places = np.arange(min(pieces, len(words))) * size
+            by_size[size].append((shingles(words, size)[places], np.full(len(places), i), places))
+        #: by words of a piece: hashes in order, and the item and place of each
+        self.pieces = {}
+        for size, found in by_size.items():
+            hashes, items, places = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(hashes, kind="stable")
+            self.pieces[size] = hashes[order], items[order], places[order]
 
     def edits(self, length: int) -> int:
+        """Edits allowed in an item of ``length`` words."""
         return int(length * (1 - self.similarity) + 1e-9)
 
-    def shared_pairs(self, length: int) -> int:
-        """Word pairs that survive the allowed edits, of which each breaks two."""
-        return max(length - 1 - 2 * self.edits(length), 1)
+    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, place of one of its pieces in ``words``, where the item would start)."""
+        for size, (hashes, items, places) in self.pieces.items():
+            if len(words) < size:
+                continue
+            found = shingles(words, size)
+            low = np.searchsorted(hashes, found)
+            at = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == found)
+            low, n = low[at], np.searchsorted(hashes, found[at], "right") - low[at]
+            entry = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+            at = np.repeat(at, n)
+            yield from zip(items[entry].tolist(), at.tolist(), (at - places[entry]).tolist())
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, item, edit distance, first word, words), the nearest place of
-        each item in each text."""
-        each = [word_hashes(t, PLAIN) for t in texts]
-        if not len(self.pairs) or not any(map(len, each)):
-            return
-        longest = max(self.buckets)
-        sizes = np.array([len(w) + 1 for w in each])
-        # one array of all texts, each closed by a word that equals no other
-        words = np.concatenate([x for w in each for x in (w, [END])]).astype(np.uint64)
-        sums = np.concatenate([[0], np.cumsum(_among(self.pairs, shingles(words, 2)))])
-        reach = np.minimum(np.arange(len(words)) + longest - 1, len(sums) - 1)
-        busy = sums[reach] - sums[: len(words)] >= self.least
-        bounds = np.cumsum(sizes) - sizes
-        chosen = np.flatnonzero(np.logical_or.reduceat(busy, bounds))
-        if not len(chosen):
+        """(text, item, edits, first word, words), the nearest place of each
+        item in each text."""
+        if not texts:
             return
-        words = np.concatenate([x for t in chosen for x in (each[t], [END])]).astype(np.uint64)
-        pairs = shingles(words, 2)
-        known = np.flatnonzero(_among(self.pairs, pairs))
-        ends = np.cumsum(sizes[chosen]) - 1
-        text_of = np.repeat(np.arange(len(chosen)), sizes[chosen])
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        places = np.arange(len(words))
-        for length, buckets in self.buckets.items():
-            most, table = self.edits(length), self.tables[length]
-            own = np.zeros(len(pairs), dtype=np.int64)
-            own[known] = _among(self.pairs_of[length], pairs[known])
-            sums = np.concatenate([[0], np.cumsum(own)])
-            reach = np.minimum(places + length - 1, len(sums) - 1)
-            starts = np.flatnonzero(sums[reach] - sums[: len(words)] >= self.shared_pairs(length))
-            stops = np.minimum(starts + length, ends[text_of[starts]])
-            enough = stops - starts >= length - most
-            starts, stops = starts[enough], stops[enough]
-            for part in range(0, len(starts), 20_000):
-                first, last = starts[part : part + 20_000], stops[part : part + 20_000]
-                hashed = self.hashes(words, first, last, length)
-                met = _among(table, hashed)
-                votes: dict[tuple[int, int], int] = defaultdict(int)
-                for s, r in zip(*(x.tolist() for x in np.nonzero(met))):
-                    for i in buckets[int(hashed[s, r])]:
-                        votes[s, i] += 1
-                for (s, i), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
-                    key = int(text_of[first[s]]), i
-                    if found.get(key, (1,))[0] == 0:
-                        continue
-                    window = words[first[s] : last[s]]
-                    if (~_among(self.sorted[i], window)).sum() > most:  # each foreign word is an edit
-                        continue
-                    distance = edit_distance(self.words[i], window, most)
-                    place = (distance, int(first[s]), int(last[s] - first[s]))
-                    if distance <= most and place < found.get(key, (most + 1,)):
-                        found[key] = place
-        begins = ends - sizes[chosen] + 1
-        for (t, i), (distance, start, n) in found.items():
-            yield int(chosen[t]), i, distance, start - int(begins[t]), n
+        each = [np.append(word_hashes(t, PLAIN), END) for t in texts]
+        ends = np.cumsum([len(w) for w in each])
+        around = defaultdict(list)
+        for i, at, start in self.hits(np.concatenate(each)):
+            t = int(np.searchsorted(ends, at, "right"))
+            around[t, i].append(start - int(ends[t]) + len(each[t]))
+        for (t, i), starts in around.items():
+            length = len(self.words[i])
+            most = self.edits(length)
+            # places that overlap are compared as one
+            parts: list[list[int]] = []
+            for start in sorted(starts):
+                first, end = max(start - most, 0), min(start + length + most, len(each[t]) - 1)
+                if parts and first <= parts[-1][1]:
+                    parts[-1][1] = end
+                else:
+                    parts.append([first, end])
+            near = [(edits, first + at, n) for first, end in parts for edits, at, n in self.nearest(i, each[t][first:end])]
+            if near:
+                yield t, i, *min(near)
+
+    def nearest(self, i: int, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(edits, first word, words) of item-sized places in ``text``."""
+        own = self.words[i]
+        most = self.edits(len(own))
+        for at in range(max(len(text) - len(own) + most, 0) + 1):
+            window = text[at : at + len(own)]
+            edits = edit_distance(own, window, most)
+            if edits <= most:
+                yield edits, at, len(window)
 
 
 def contaminated_documents(
@@ -172,7 +125,6 @@ def contaminated_documents(
     benchmark: DataFrame,
     similarity: float = 0.8,
     least_words: int = 8,
-    hashes: WindowHashes = WindowHashes(),
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -197,7 +149,7 @@ def contaminated_documents(
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
         item_ids = [r["item"] for r in own]
         index = docs.sparkSession.sparkContext.broadcast(
-            (item_ids, ItemIndex([r["text"] for r in own], similarity, hashes, least_words))
+            (item_ids, ItemIndex([r["text"] for r in own], similarity, least_words))
         )
 
         def run(batches: Iterator, index=index) -> Iterator:
