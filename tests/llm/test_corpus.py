@@ -159,6 +159,31 @@ def test_every_leak_with_a_fifth_replaced_is_found(length):
     assert {(t, i) for t, i, *_ in found} >= {(i, i) for i in range(40)}
 
 
+@pytest.mark.parametrize("length", [10, 40, 100])
+def test_inserted_and_deleted_words_count_once(length):
+    items = [words(2000 * length + i, length) for i in range(30)]
+    texts = []
+    for i, item in enumerate(items):
+        changed, r = list(item), random.Random(i)
+        for at in sorted(r.sample(range(1, length - 1), length // 5), reverse=True):
+            if i % 3 == 0 or i % 3 == 2 and at % 2:
+                changed.insert(at, "more")
+            else:
+                del changed[at]
+        texts.append(" ".join([*words(i + 1, 30), *changed, *words(i + 2, 30)]))
+    found = {(t, i): rest for t, i, *rest in ItemIndex([" ".join(w) for w in items], 0.8, 8).matches(texts)}
+    assert set(found) >= {(i, i) for i in range(30)}
+    for (t, i), (edits, start, n) in found.items():
+        # the plain table of edits, over the reported words
+        row, place = list(range(n + 1)), texts[t].split()[start : start + n]
+        for k, a in enumerate(items[i], 1):
+            new = [k]
+            for j, b in enumerate(place, 1):
+                new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+            row = new
+        assert row[-1] == edits <= length // 5
+
+
 def test_items_that_share_an_id_or_have_none_are_all_searched(spark):
     items = [(i, " ".join(words(200 + n, 20))) for n, i in enumerate([1, 1, 1, None, None, 2])]
     rows = [(n, " ".join([*words(300 + n, 30), text])) for n, (_, text) in enumerate(items)]

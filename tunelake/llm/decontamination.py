@@ -24,20 +24,33 @@ ITEMS_PER_PASS = 50_000
 END = np.uint64(0)
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Words to insert, delete or replace, or ``most + 1`` if there are more."""
-    if abs(len(a) - len(b)) > most:
-        return most + 1
-    row = np.arange(len(b) + 1)
-    places = np.arange(len(b) + 1)
-    for i, x in enumerate(a, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[:-1] + (b != x), row[1:] + 1)
-        row = np.minimum.accumulate(new - places) + places
-        if row.min() > most:
-            return most + 1
-    return int(min(row[-1], most + 1))
+def word_places(words: list[int]) -> dict[int, int]:
+    """For each word a number whose bits are the word's places."""
+    places: dict[int, int] = defaultdict(int)
+    for i, word in enumerate(words):
+        places[word] |= 1 << i
+    return dict(places)
+
+
+def edits_by_end(places: dict[int, int], length: int, text: list[int], anchored: bool) -> list[int]:
+    """For each word of ``text`` the fewest words to insert, delete or replace
+    between the item and a run of words that ends there.
+
+    The run starts anywhere, or with the text if ``anchored``.  The numbers hold
+    a column of the edit table as bits: where it rises and where it falls.
+    """
+    full, last = (1 << length) - 1, 1 << (length - 1)
+    rises, falls, edits, out = full, 0, length, []
+    for word in text:
+        same = places.get(word, 0)
+        down = same | falls
+        across = (((same & rises) + rises) ^ rises) | same
+        more, fewer = falls | (full & ~(across | rises)), rises & across
+        edits += bool(more & last) - bool(fewer & last)
+        out.append(edits)
+        more, fewer = more << 1 | anchored, fewer << 1
+        rises, falls = full & (fewer | ~(down | more)), full & more & down
+    return out
 
 
 class ItemIndex:
@@ -110,14 +123,23 @@ class ItemIndex:
                 yield t, i, *min(near)
 
     def nearest(self, i: int, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(edits, first word, words) of item-sized places in ``text``."""
-        own = self.words[i]
-        most = self.edits(len(own))
-        for at in range(max(len(text) - len(own) + most, 0) + 1):
-            window = text[at : at + len(own)]
-            edits = edit_distance(own, window, most)
-            if edits <= most:
-                yield edits, at, len(window)
+        """(edits, first word, words) of the first of the nearest places in
+        ``text``, as long as the item if there is a choice."""
+        own, text = self.words[i].tolist(), text.tolist()
+        length, places = len(own), word_places(own)
+        if sum(map(places.__contains__, text)) < length - self.edits(length):
+            return
+        by_end = edits_by_end(places, length, text, False)
+        edits = min(by_end)
+        if edits > self.edits(length):
+            return
+        first, places, found = by_end.index(edits) + 1, word_places(own[::-1]), []
+        for end in range(first, min(first + 2 * edits, len(text)) + 1):
+            if by_end[end - 1] == edits:
+                before = text[max(end - length - edits, 0) : end][::-1]
+                sizes = edits_by_end(places, length, before, True)
+                found += [(abs(n - length), end - n, n) for n, e in enumerate(sizes, 1) if e == edits]
+        yield edits, *min(found)[1:]
 
 
 def contaminated_documents(
@@ -131,9 +153,10 @@ def contaminated_documents(
 ) -> DataFrame:
     """One row for each document and benchmark row found in it.
 
-    ``distance`` is the smallest number of word edits between the item and a
-    window of ``words`` words from word ``start`` on; at most the part of an
-    item's words that ``similarity`` leaves is edited.  Words are compared
+    ``distance`` is the smallest number of words to insert, delete or replace
+    between the item and any run of words, here the ``words`` words from word
+    ``start`` on; at most the part of an item's words that ``similarity`` leaves
+    is edited.  Words are compared
     without case (A-Z) and punctuation.  Items of fewer than ``least_words``
     words, or NULL, match nothing, and nothing matches a NULL text.  Rows with
     a repeated or NULL id are searched like others.
