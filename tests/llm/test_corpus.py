@@ -87,6 +87,17 @@ def test_language_fit_rejects_another_language(spark):
     assert [r.doc_id for r in got.where("NOT kept").collect()] == [99]
 
 
+@pytest.mark.parametrize("limit", [1 << 26, 0])
+def test_verdicts_of_a_rare_language_ignore_other_documents(spark, limit):
+    rows = [(i, " ".join(["the of and", *words(i, 150), "the of and"] * 2), "rare", "a", 1) for i in range(12)]
+    rows.append((99, " ".join(f"{i} | 77 ### " for i in range(200)), "rare", "a", 1))
+    others = spark.range(1000, 21000).selectExpr("id AS doc_id", "'short' AS text", "'en' AS lang", "'b' AS source", "5L AS n_chars")
+    docs = spark.createDataFrame(rows, DOCS).unionByName(others)
+    got = language_fit.judge_documents(docs, rules=language_fit.FitRules(most_repeated=1), broadcast_limit=limit)
+    assert {r.doc_id for r in got.where("kept").collect()} == set(range(12))
+    assert got.count() == 20013
+
+
 def linked(rows, percent=80):
     """Every pair compared, for the expected components."""
     sets = []

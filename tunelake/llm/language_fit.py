@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.tables import SPACES, packed, unpacked
+from tunelake.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 from tunelake.session import written
 
 #: What separates words: everything else belongs to a word.
@@ -28,8 +29,8 @@ CLASSES = {
     "gaps": r"[ \t-\r]",
     "marks": r"[.,;:!?'\"()\-]",
 }
-#: Languages are kept only with this share of all documents, so there are at most 1,000.
-LEAST_SHARE = 0.001
+#: Parts in which a language's documents meet its reference where references are too many to broadcast.
+PARTS = 32
 
 TEXT_MEASURES_SQL = r"""
 WITH word AS (
@@ -149,12 +150,11 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     ``word_shares`` (of the common words, then of all others).
 
     ``docs`` holds ``lang`` and ``text``; a NULL language is one of its own.
-    Languages with less than a thousandth of all documents have no row.
+    Every language with a word has a row, however few its documents are.
     """
     counts = docs.select("lang", class_counts(F.col("text")).alias("c"), F.size(words(F.col("text"))).alias("n"))
     n_classes = len(CLASSES) + 1
     totals = counts.groupBy("lang").agg(
-        F.count("*").alias("docs"),
         F.array(*[F.sum(F.col("c")[i]).cast("double") for i in range(n_classes)]).alias("chars"),
         F.sum("n").alias("words"),
     )
@@ -164,11 +164,9 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
         .groupBy("lang")
         .agg(F.call_function("approx_top_k", "word", F.lit(common_words), F.lit(10_000)).alias("top"))
     )
-    every = totals.agg(F.sum("docs").alias("all_docs"))
     share = lambda x, n: F.when(n > 0, x / n).otherwise(0.0)
     chars = F.aggregate("chars", F.lit(0.0), lambda t, x: t + x)
-    found = totals.join(F.broadcast(every)).where(F.col("docs") >= LEAST_SHARE * F.col("all_docs"))
-    found = found.alias("t").join(frequent.alias("f"), F.col("t.lang").eqNullSafe(F.col("f.lang")))
+    found = totals.alias("t").join(frequent.alias("f"), F.col("t.lang").eqNullSafe(F.col("f.lang")))
     found = found.select(
         F.col("t.lang").alias("lang"),
         F.transform("chars", lambda x: share(x, chars)).alias("char_shares"),
@@ -186,6 +184,7 @@ def judge_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """``docs`` with measures and a verdict for every row.
 
@@ -202,8 +201,14 @@ def judge_documents(
     rows = docs.select(packed(docs).alias("row"), F.col(f"`{lang_col}`").alias("lang"), text.alias("text"))
     if references is None:
         references = language_references(rows.select("lang", "text"), rules.common_words)
-    # one row for each language with a thousandth of the documents: at most 1,000
-    met = rows.alias("a").join(F.broadcast(references.alias("b")), F.col("a.lang").eqNullSafe(F.col("b.lang")), "left")
+    references, small = broadcast_if_small(written(references, "language-references"), broadcast_limit)
+    same = F.col("a.lang").eqNullSafe(F.col("b.lang"))
+    if not small:
+        # most documents may be in one language: deal them out over copies of its reference
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("text", F.spark_partition_id()), F.lit(PARTS)).cast("int"))
+        references = references.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        same = same & (F.col("a.part") == F.col("b.part"))
+    met = rows.alias("a").join(references.alias("b"), same, "left")
     text, common = F.col("text"), F.col("common")
 
     def counted(w: Column) -> Column:

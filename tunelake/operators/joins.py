@@ -18,11 +18,16 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 def payload_bytes(df: DataFrame) -> int:
     """Upper estimate of the data bytes in ``df``: string bytes plus 8 per
-    fixed-width value and 16 per row of overhead."""
+    fixed-width value and array element, and 16 per row of overhead."""
     parts = [F.lit(16)]
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
             parts.append(F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)))
+        elif isinstance(f.dataType, T.ArrayType):
+            size = 8 * F.size(F.col(f"`{f.name}`"))
+            if isinstance(f.dataType.elementType, T.StringType):
+                size = size + F.octet_length(F.array_join(F.col(f"`{f.name}`"), ""))
+            parts.append(F.greatest(F.coalesce(size, F.lit(0)), F.lit(8)))
         else:
             parts.append(F.lit(8))
     total = parts[0]
