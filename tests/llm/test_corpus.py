@@ -19,7 +19,7 @@ from tests.rowcompare import normalize
 from tunelake.llm import language_fit, line_dedup, similarity_join, url_filter
 from tunelake.llm.decontamination import ItemIndex, contaminated_documents
 from tunelake.llm.encoding import TextEncoder, tokenizer_file
-from tunelake.llm.license_scan import find_licenses
+from tunelake.llm.license_scan import NOTICES, NoticeIndex, find_licenses
 from tunelake.llm.packing import deal_out, pack_documents
 from tunelake.llm.sharding import shard_documents
 from tunelake.llm.token_records import frame, read_records, records, with_global_start, write_token_records
@@ -330,6 +330,15 @@ def test_licenses_are_found_whole_and_reworded(spark):
     assert {(r.doc_id, r.license, r.start) for r in got} == {(1, "MIT", 2), (5, "GPL-3.0", 1), (6, "All-Rights-Reserved", 0)}
 
 
+def test_common_licenses_are_told_apart():
+    index = NoticeIndex(NOTICES, 2)
+    for name, text in NOTICES:
+        found = {x[0] for x in index.matches(f"Made up words before. {text} And some after.", 0.8, 4)}
+        assert name in found and found <= {name, "All-Rights-Reserved"}, (name, text[:80], found)
+    assert {n for n, _ in NOTICES} >= {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "LGPL-3.0", "AGPL-3.0", "CC-BY-4.0"}
+    assert not index.matches("Released under the usual license.", 0.8, 4)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
