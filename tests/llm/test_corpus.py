@@ -339,6 +339,12 @@ def test_common_licenses_are_told_apart():
     assert not index.matches("Released under the usual license.", 0.8, 4)
 
 
+def test_a_long_notice_with_words_inserted_is_found():
+    notice = next(text for name, text in NOTICES if name == "MPL-2.0" and "Source Code Form" in text).split()
+    text = " ".join([*notice[:20], *words(5, 12), *notice[20:]])
+    assert [x[:2] for x in NoticeIndex(NOTICES, 2).matches(text, 0.8, 4)] == [("MPL-2.0", 1.0)]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -82,6 +82,10 @@ class NoticeIndex:
                 self.places[h].append((i, place))
         self.hashes = np.sort(np.fromiter(self.places, dtype=np.uint64))
 
+    def reach(self, i: int, band: int) -> int:
+        """Words that may be inserted in notice ``i``: half its own, ``band`` at least."""
+        return max(band, len(self.words[i]) // 2)
+
     def align(self, i: int, words: list[int], start: int, least: float, band: int) -> tuple[int, int, int] | None:
         """Words of notice ``i`` found in order near ``start``, and the first and
         behind the last word of ``words`` that they take up."""
@@ -109,12 +113,12 @@ class NoticeIndex:
             for i, place in self.places[int(found[at])]:
                 if len(hashed) >= least * len(self.words[i]):
                     # neighbouring places of a long notice are aligned as one, in a wider band
-                    step = 1 + band // 8
+                    step = 1 + self.reach(i, band) // 8
                     starts[i][(at - place) // step * step] += 1
         words, out = hashed.tolist() if starts else [], set()
         for i, places in starts.items():
             length, spans = len(self.words[i]), []
-            reach = band
+            reach = self.reach(i, band)
             for start, _ in places.most_common():
                 middle = start + length // 2
                 if any(first <= middle < end for first, end in spans):
@@ -151,7 +155,8 @@ def find_licenses(
     ``start`` to before word ``end``.
 
     Words are compared without case (A-Z) and punctuation.  A notice's words
-    between asterisks must be there.  Notices of fewer
+    between asterisks must be there.  Half as many words as the notice has, and
+    ``band`` at least, may be inserted in one place.  Notices of fewer
     than three words match nothing, and nothing matches a NULL text.  Ids may be
     NULL or repeat; other columns are not used.
     """
