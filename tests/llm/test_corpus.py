@@ -195,6 +195,12 @@ def test_inserted_and_deleted_words_count_once(length):
         assert row[-1] == edits <= length // 5
 
 
+def test_short_items_match_word_for_word_and_characters_count_as_words():
+    items = ["Name the largest moon", "\u6c34\u661f\u662f\u79bb\u592a\u9633\u6700\u8fd1\u7684\u884c\u661f\u3002", "..."]
+    texts = ["So: name the largest moon!", "name the small moon", "\u6211\u8bf4" + items[1].replace("\u6700", "\u5f88") + "\u5bf9", "\u6c34"]
+    assert sorted(ItemIndex(items, 0.8, 8).matches(texts)) == [(0, 0, 0, 1, 4), (2, 1, 1, 2, 11)]
+
+
 def test_items_that_share_an_id_or_have_none_are_all_searched(spark):
     items = [(i, " ".join(words(200 + n, 20))) for n, i in enumerate([1, 1, 1, None, None, 2])]
     rows = [(n, " ".join([*words(300 + n, 30), text])) for n, (_, text) in enumerate(items)]

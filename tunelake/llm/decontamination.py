@@ -8,6 +8,7 @@ is sampled: every place within the allowed edits is found.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,6 +23,17 @@ from tunelake.llm.wordhash import PLAIN, shingles, word_hashes
 ITEMS_PER_PASS = 50_000
 #: Closes each text; no item holds it.
 END = np.uint64(0)
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: written without spaces.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+#: Punctuation of these scripts.
+WIDE_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def hashed_words(text: str) -> np.ndarray:
+    """One hash for each word, and for each character of scripts without spaces."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", WIDE_MARKS.sub(" ", text))
+    return word_hashes(text, PLAIN)
 
 
 def word_places(words: list[int]) -> dict[int, int]:
@@ -61,11 +73,11 @@ class ItemIndex:
 
     def __init__(self, texts: list[str], similarity: float, least_words: int):
         self.words: dict[int, np.ndarray] = {}
-        self.similarity = similarity
+        self.similarity, self.least_words = similarity, least_words
         by_size = defaultdict(list)
         for i, text in enumerate(texts):
-            words = word_hashes(text, PLAIN)
-            if len(words) < max(least_words, 1):
+            words = hashed_words(text)
+            if not len(words):
                 continue
             self.words[i] = words
             pieces = self.edits(len(words)) + 1
@@ -81,7 +93,7 @@ class ItemIndex:
 
     def edits(self, length: int) -> int:
         """Edits allowed in an item of ``length`` words."""
-        return int(length * (1 - self.similarity) + 1e-9)
+        return int(length * (1 - self.similarity) + 1e-9) if length >= self.least_words else 0
 
     def hits(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, place of one of its pieces in ``words``, where the item would start)."""
@@ -101,7 +113,7 @@ class ItemIndex:
         item in each text."""
         if not texts:
             return
-        each = [np.append(word_hashes(t, PLAIN), END) for t in texts]
+        each = [np.append(hashed_words(t), END) for t in texts]
         ends = np.cumsum([len(w) for w in each])
         around = defaultdict(list)
         for i, at, start in self.hits(np.concatenate(each)):
@@ -158,7 +170,8 @@ def contaminated_documents(
     ``start`` on; at most the part of an item's words that ``similarity`` leaves
     is edited.  Words are compared
     without case (A-Z) and punctuation.  Items of fewer than ``least_words``
-    words, or NULL, match nothing, and nothing matches a NULL text.  Rows with
+    words match word for word only.  Each character of a script without spaces
+    is a word.  NULL items match nothing, and nothing matches a NULL text.  Rows with
     a repeated or NULL id are searched like others.
     """
     items = benchmark.select(F.col(f"`{item_col}`").cast("long").alias("item"), F.col("text")).where("text IS NOT NULL")
