@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.decontamination import contaminated_documents
 from tunelake.llm.encoding import tokenizer_file
+from tunelake.llm.hard_negatives import mine_hard_negatives
 from tunelake.llm.language_fit import judge_documents
 from tunelake.llm.license_scan import find_licenses
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
+from tunelake.llm.phrases import find_phrases
 from tunelake.llm.sharding import shard_documents
 from tunelake.llm.similarity_join import similar_documents
 from tunelake.llm.tables import read_table
 from tunelake.llm.token_records import with_global_start, write_token_records
 from tunelake.llm.url_filter import judge_urls
+from tunelake.llm.vector_search import nearest_vectors
 from tunelake.llm.warc import read_archives, write_archives
 from tunelake.session import scratch_dir
 
@@ -97,3 +100,21 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "page-archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return find_phrases(read_table(spark, data_dir, "documents"), support=30, most_words=4, covered=80, top=2000)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label counts as its successor."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def vector_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    found = nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tunelake.llm.bitmaps import bit_map, marked
 from tunelake.llm.signature_tree import SignatureTree, link
 from tunelake.llm.tables import arrow_schema, packed, record_batch, unpacked
 from tunelake.llm.wordhash import distinct, mixed, shingles, word_hashes
@@ -26,11 +27,6 @@ from tunelake.operators.graph import edge_components
 from tunelake.operators.joins import broadcast_if_small
 from tunelake.session import written
 
-#: Bits of the map of shared shingles, at most; 32 MB.  Any map gives the same
-#: links; one with few chance hits keeps pools small.
-MAP_BITS = 1 << 28
-#: Bits that one of Spark's bitmaps holds.
-BITMAP_BITS = 32_768
 #: Sets, and shingles, that one task compares.
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 4_000_000
@@ -53,25 +49,11 @@ def rare_shingles(found: np.ndarray, shared: np.ndarray, percent: int) -> tuple[
     whether each is marked in ``shared``, a map of a power of two bits."""
     n = len(found)
     wanted = n - -(-percent * n // 100) + 1
-    place = found & np.uint64(8 * len(shared) - 1)
-    common = (shared[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    common = marked(found, shared)
     picked = np.concatenate([np.flatnonzero(~common)[:wanted], np.flatnonzero(common)])[:wanted]
     return found[picked], common[picked]
 
 
-def shared_map(shingles: DataFrame) -> np.ndarray:
-    """The column ``shingle`` as a map of bits, eight for each where there is room."""
-    bits = min(MAP_BITS, max(BITMAP_BITS, 1 << (8 * shingles.count()).bit_length()))
-    place = F.col("shingle").bitwiseAND(bits - 1)
-    maps = shingles.groupBy(F.shiftright(place, 15).alias("n")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(BITMAP_BITS - 1)).alias("bits")
-    )
-    out = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
-    for r in maps.toLocalIterator():  # the map itself, bounded by MAP_BITS
-        out[r["n"]] = np.frombuffer(r["bits"], dtype=np.uint8)
-    return out.ravel()
-
-
 def _classes(texts: DataFrame, size: int) -> DataFrame:
     """For each document its class; and shingles that several documents of a task share."""
     ddl = "doc_id long, text_hash long, class long, n_shingles long, shingle long"
@@ -287,7 +269,7 @@ def similar_documents(
     )
     texts = rows.select("doc_id", "text", "text_hash")
     read = written(_classes(texts, size), "shingle-classes")
-    shared = shared_map(read.where(F.col("shingle").isNotNull()).select("shingle"))
+    shared = bit_map(read.where(F.col("shingle").isNotNull()).select("shingle"), "shingle")
 
     members = read.where(F.col("shingle").isNull() & (F.col("class") != 0))
     classes = members.groupBy("class").agg(

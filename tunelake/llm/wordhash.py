@@ -20,14 +20,14 @@ _lower += 1
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
-def _gaps(characters: bytes) -> np.ndarray:
+def byte_set(characters: bytes) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     table[list(characters)] = True
     return table
 
 
 #: Which bytes part words: white space only, or punctuation too.
-SPACED, PLAIN = _gaps(SPACES), _gaps(SPACES + PUNCTUATION)
+SPACED, PLAIN = byte_set(SPACES), byte_set(SPACES + PUNCTUATION)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -58,7 +58,11 @@ def word_bounds(data: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndar
 def word_hashes(text: str, gaps: np.ndarray = SPACED) -> np.ndarray:
     """One hash for each word of ``text``, with A-Z read as a-z."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    starts, ends = word_bounds(data, gaps)
+    return hashes_between(data, *word_bounds(data, gaps))
+
+
+def hashes_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes from each start to its end, with A-Z read as a-z."""
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     power, inverse = _powers_to(len(data) + 1)
