@@ -1,8 +1,8 @@
 """Near duplicates: documents linked by the Jaccard similarity of their shingles.
 
 The join is exact.  Texts with equal shingle sets form one class.  Two classes
-can only link if they share one of their rarest shingles (as many as may be
-missing, and one more) and are of about the same size, so classes are first
+can only link if they share some of their rarest shingles (as many as may be
+missing, and a tenth more) and are of about the same size, so classes are first
 gathered into pools that share such a shingle, apart for each band of sizes.  Within a pool signature trees find the links.  A pool too
 large for one task is dealt out in blocks: each block is linked by itself, then
 a few members of each group found, and at last every set outside the pool's
@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -45,15 +45,22 @@ def class_of(found: np.ndarray) -> int:
 
 
 def rare_shingles(found: np.ndarray, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """As many of the rarest shingles that a linked set shares one of them, and
-    whether each is marked in ``shared``, a map of a power of two bits."""
+    """As many of the rarest shingles that a linked set shares ``shared_at_least``
+    of them, and whether each is marked in ``shared``, a map of a power of two bits."""
     n = len(found)
-    wanted = n - -(-percent * n // 100) + 1
+    wanted = n - -(-percent * n // 100) + n // 10 + 1
     common = marked(found, shared)
     picked = np.concatenate([np.flatnonzero(~common)[:wanted], np.flatnonzero(common)])[:wanted]
     return found[picked], common[picked]
 
 
+def shared_at_least(n: Column, percent: int) -> Column:
+    """How many of its ``rare_shingles`` a set of ``n`` shares with any set it links
+    with.  Of both sets' rarest, at least as many are shared as the smaller set takes
+    beyond those that may be missing, and it has ``percent`` of ``n`` or more."""
+    return F.floor(F.lit(percent) * n / 1000) + 1
+
+
 def _classes(texts: DataFrame, size: int) -> DataFrame:
     """For each document its class; and shingles that several documents of a task share."""
     ddl = "doc_id long, text_hash long, class long, n_shingles long, shingle long"
@@ -135,17 +142,24 @@ def _pools(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log("n") / width).cast("int")
     node = lambda name: F.xxhash64(name, "band")
 
-    # sets that share a shingle, each tied to the smallest of them in both bands
-    near = Window.partitionBy("shingle", "salt").orderBy("own")
-    hub = lambda low, high: F.min("class").over(near.rangeBetween(low, high))
-    met = postings.withColumn("own", band).withColumns({"below": hub(-1, 0), "above": hub(0, 1)})
-    met = met.where("salt > 0 OR class != below OR class != above")
+    def met(sets: DataFrame) -> DataFrame:
+        """Sets that share a shingle, each with the smallest of them in both its bands."""
+        near = Window.partitionBy("shingle", "salt").orderBy("own")
+        hub = lambda low, high: F.min("class").over(near.rangeBetween(low, high))
+        several = F.max("class").over(near.rangeBetween(-1, 1)) != F.min("class").over(near.rangeBetween(-1, 1))
+        found = sets.withColumns({"below": hub(-1, 0), "above": hub(0, 1), "several": several})
+        return found.where("salt > 0 OR several").drop("several")
+
+    # a set that shares too few of its shingles with any others has no link
+    shared = written(met(postings.withColumn("own", band)).drop("below", "above"), "shared-shingles")
+    enough = shared.groupBy("class").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+    enough = enough.where(F.col("shared") >= shared_at_least(F.col("n"), percent)).select("class")
     both = F.array(
         F.struct(F.col("own").alias("band"), F.col("below").alias("hub")),
         F.struct((F.col("own") + 1).alias("band"), F.col("above").alias("hub")),
     )
-    met = met.select("shingle", "salt", "class", F.inline(both)).where("salt > 0 OR class != hub")
-    met = written(met, "shared-shingles")
+    met = met(shared.join(enough, "class")).select("shingle", "salt", "class", F.inline(both)).where("salt > 0 OR class != hub")
+    met = written(met, "met-sets")
     parts = met.where("salt > 0").select("shingle", "band", F.col("hub").alias("class")).distinct()
     parts = parts.withColumn("hub", F.min("class").over(Window.partitionBy("shingle", "band")))
     ties = met.select("class", "band", "hub").unionByName(parts.select("class", "band", "hub")).where("class != hub")
