@@ -29,7 +29,7 @@ _gap = byte_set(BREAKS + b" \t")
 SHARDS = 6
 #: Text that is hashed at once, and words that are counted at once.
 CHUNK_BYTES = 1 << 21
-HELD_WORDS = 1 << 22
+HELD_WORDS = 1 << 21
 #: Hashes that one group of the exchange counts, on average.
 GROUP_HASHES = 1 << 21
 
@@ -210,7 +210,7 @@ def phrase_counts(texts: DataFrame, known: np.ndarray, most_words: int) -> DataF
                     held.setdefault(lang, []).append((size, hashes[at], source, at))
             words += len(own.starts)
             totals[lang] = totals.get(lang, 0) + len(own.starts)
-            if words >= HELD_WORDS:
+            if words >= HELD_WORDS // 2:  # their text is held too
                 yield from out()
                 words = 0
         yield from out()
