@@ -38,7 +38,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval or "1 minute")
@@ -74,20 +74,20 @@ def start_ingest(
             classified.unpersist()
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
+    return trigger(w, available_now, interval).start()
 
 
 def start_quarantine(
     lines: DataFrame, quarantine: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Append the text of malformed arriving lines to a text file sink."""
-    kind, _, _ = json_lines.log_line_parse(F.col("line"))
+    kind = json_lines.log_line_parse(F.col("line"))["kind"]
     bad = lines.select("line", kind.alias("kind")).where(F.col("kind") == "malformed").select(
         F.col("line").alias("value")
     )
     w = bad.writeStream.format("text").option("path", quarantine).option("checkpointLocation", checkpoint)
     w = w.option("lineSep", "\n").outputMode("append")
-    return _trigger(w, available_now, interval).start()
+    return trigger(w, available_now, interval).start()
 
 
 def new_plays(events: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def start_clean_plays(
     use_rocksdb_state(events.sparkSession)
     w = new_plays(events).writeStream.format("parquet").option("path", table)
     w = w.option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(w, available_now, interval).start()
+    return trigger(w, available_now, interval).start()
 
 
 def start_songplays(
@@ -125,7 +125,7 @@ def start_songplays(
     fact = star.songplay_columns(star.match_plays(new_plays(events), lookup))
     w = fact.writeStream.format("parquet").option("path", table).partitionBy("year", "month")
     w = w.option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(w, available_now, interval).start()
+    return trigger(w, available_now, interval).start()
 
 
 def _overwrite_each_batch(path: str):
@@ -151,7 +151,7 @@ def start_plays_per_hour(
     )
     w = hourly.writeStream.outputMode("update").foreachBatch(_overwrite_each_batch(table))
     w = w.option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
+    return trigger(w, available_now, interval).start()
 
 
 def start_users_latest(
@@ -186,7 +186,7 @@ def start_users_latest(
     )
     w = latest.writeStream.outputMode("update").foreachBatch(_merge_into_versions(table, ["user_id"]))
     w = w.option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
+    return trigger(w, available_now, interval).start()
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
@@ -255,7 +255,7 @@ def start_daily_active_users(
     for name, df in (("plays", per_day), ("listeners", listeners)):
         w = df.writeStream.outputMode("update").foreachBatch(_overwrite_each_batch(f"{table}/{name}"))
         w = w.option("checkpointLocation", f"{checkpoint}/{name}")
-        out.append(_trigger(w, available_now, interval).start())
+        out.append(trigger(w, available_now, interval).start())
     return out
 
 
