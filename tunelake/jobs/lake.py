@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunelake import schemas
 from tunelake.jobs.common import feed
-from tunelake.plans import incremental, lake_job, star
+from tunelake.plans import daily_load, incremental, lake_job, star
 from tunelake.session import scratch_dir, use_utc
 from tunelake.sources import json_lines, lake
 
@@ -164,6 +164,27 @@ def late_data_backfill(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CU
     )
 
 
+def lake_daily_load(spark: SparkSession, data_dir: str, day: str = "2026-12-15", out: str | None = None) -> DataFrame:
+    """Publish everything delivered before ``day``, then load that day's files;
+    returns the rows of each table before and after."""
+    use_utc(spark)
+    out = out or scratch_dir(spark, "lake")
+    songs, logs = feed(spark, data_dir, "song_lines"), feed(spark, data_dir, "log_lines")
+    first = f"log_data/{day[:4]}/{day[5:7]}/{day}"
+    daily_load.load_day(spark, songs, logs.where(F.col("source_file") < first), out, "history")
+    before = daily_load.table_rows(spark, out)
+    run = daily_load.load_day(spark, songs, logs.where(F.col("source_file").startswith(first)), out, day)
+    after = daily_load.table_rows(spark, out)
+    rows = [(name, before[name], after[name], run.matched if name == "songplays" else None) for name in after]
+    return spark.createDataFrame(rows, "table string, rows_before bigint, rows_after bigint, matched bigint")
+
+
+def lake_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every log line and event, file by file."""
+    use_utc(spark)
+    return daily_load.file_log(feed(spark, data_dir, "song_lines"), feed(spark, data_dir, "log_lines"))
+
+
 def quarantine_log_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write malformed raw log lines to the quarantine and read them back."""
     use_utc(spark)

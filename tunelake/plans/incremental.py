@@ -65,33 +65,45 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def append_new_plays(
-    spark: SparkSession,
-    table: str,
-    keys_table: str,
-    batch_plays: DataFrame,
-    songs: DataFrame,
-    artists: DataFrame,
-    load: str,
-) -> int:
-    """Append the batch's plays that no other load has brought.
+def unseen_plays(spark: SparkSession, keys_table: str, batch_plays: DataFrame, load: str) -> DataFrame:
+    """The batch's plays that no other load has brought, as a written table.
 
-    Returns the number of plays appended.  Both tables have partitions of
-    their own for each ``load``, and a load never looks at its own keys: after
-    a stop anywhere, running it again replaces what it had written.  Only the
-    keys of the batch's months are read.
+    Only the keys of the batch's months are read, and never those of ``load``
+    itself, so a load that runs again finds the same plays.
     """
     new = batch_plays
     if lake.path_exists(spark, keys_table):
         known = lake.read_table(spark, keys_table, EVENT_KEYS_SCHEMA)
-        known = known.where(_month_filter(touched_months(batch_plays)) & (F.col("load") != load))
+        known = known.where(month_filter(touched_months(batch_plays)) & (F.col("load") != load))
         new = batch_plays.join(known, _null_safe(batch_plays, known, star.EVENT_KEY), "left_anti")
-    new = written(new, "new-plays")
+    return written(new, "new-plays")
+
+
+def append_plays(new: DataFrame, table: str, keys_table: str, songs: DataFrame, artists: DataFrame, load: str) -> None:
+    """Add unseen plays to the fact and their keys to the companion table.
+
+    Both have partitions of their own for each ``load``: after a stop anywhere,
+    running the load again replaces what it had written.
+    """
     parts = ["year", "month", "load"]
     fact = star.fact_songplays(new, songs, artists).withColumn("load", F.lit(load))
     lake.write_partitioned(fact, table, parts)
     month = {"year": F.year("start_time"), "month": F.month("start_time"), "load": F.lit(load)}
     lake.write_partitioned(new.withColumns(month).select(*star.EVENT_KEY, *parts), keys_table, parts)
+
+
+def append_new_plays(
+    spark: SparkSession,
+    table: str,
+    keys_table: str,
+    batch_plays: DataFrame,
+    songs: DataFrame,
+    artists: DataFrame,
+    load: str,
+) -> int:
+    """Append the batch's plays that no other load has brought; return how many."""
+    new = unseen_plays(spark, keys_table, batch_plays, load)
+    append_plays(new, table, keys_table, songs, artists, load)
     return new.count()
 
 
@@ -124,7 +136,7 @@ def sent_in(months: list[tuple]) -> Column:
     return found
 
 
-def _month_filter(months: list[tuple]):
+def month_filter(months: list[tuple]):
     conds = [
         F.col("year").eqNullSafe(F.lit(y).cast("int")) & F.col("month").eqNullSafe(F.lit(m).cast("int"))
         for y, m in months
@@ -139,5 +151,5 @@ def backfill_touched_months(
     partitions; every other partition keeps its files."""
     if not months:
         return
-    fact = star.fact_songplays(all_plays, songs, artists).where(_month_filter(months))
+    fact = star.fact_songplays(all_plays, songs, artists).where(month_filter(months))
     lake.write_partitioned(fact.select(*SONGPLAYS.fieldNames()), table, ["year", "month"], mode="overwrite")

@@ -48,6 +48,9 @@ LINE_NO = T.StructField("line_no", T.LongType())
 
 # Typed feeds as delivered, with the file each record came in.
 SONG_RECORDS = T.StructType(SONG_FIELDS.fields + [SOURCE_FILE])
+CATALOG_UPDATES = T.StructType(
+    [T.StructField("update_id", T.LongType()), T.StructField("delivered_at", T.LongType()), *SONG_FIELDS.fields]
+)
 LISTEN_EVENTS = T.StructType(LOG_FIELDS.fields + [SOURCE_FILE])
 
 # Raw feeds as text: one row per line of a delivered JSON file.

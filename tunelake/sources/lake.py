@@ -24,6 +24,7 @@ def write_partitioned(
     partition_by: Sequence[str],
     mode: str = "overwrite",
     max_records_per_file: int | None = 5_000_000,
+    replace_all: bool = False,
 ) -> None:
     """Write Hive-style partitions with few files per partition.
 
@@ -31,10 +32,12 @@ def write_partitioned(
     adaptive execution splits large partition values over several tasks, so
     a hot month neither becomes one giant task nor hundreds of tiny files.
     A NULL value goes to the default partition and reads back as NULL.
+    An overwrite replaces the partitions that ``df`` has, or with
+    ``replace_all`` the whole table.
     """
     cols = list(partition_by)
     out = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
-    w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    w = out.write.mode(mode).option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     if cols:

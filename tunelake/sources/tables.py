@@ -10,6 +10,7 @@ FEED_SCHEMAS = {
     "song_records": schemas.SONG_RECORDS,
     "listen_events": schemas.LISTEN_EVENTS,
     "resumed_events": schemas.LISTEN_EVENTS,
+    "catalog_updates": schemas.CATALOG_UPDATES,
     "song_lines": schemas.RAW_LINES,
     "log_lines": schemas.RAW_LINES,
 }
