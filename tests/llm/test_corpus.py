@@ -98,6 +98,14 @@ def test_verdicts_of_a_rare_language_ignore_other_documents(spark, limit):
     assert got.count() == 20013
 
 
+def test_a_document_is_not_its_own_reference(spark):
+    rows = [(i, " ".join(words(i, 300)), "en", "a", 1) for i in range(40)]
+    rows.append((98, " ".join(f"αβγδ{i} εζηθ{i} ικλ12 μνξο7" for i in range(10, 50)), "el", "a", 1))
+    rows.append((99, " ".join(f"{i} | 77 ### " for i in range(200)), "xx", "a", 1))
+    got = language_fit.judge_documents(spark.createDataFrame(rows, DOCS), rules=language_fit.FitRules(most_repeated=1))
+    assert [r.doc_id for r in got.where("NOT kept").collect()] == [99]
+
+
 def linked(rows, percent=80):
     """Every pair compared, for the expected components."""
     sets = []
@@ -305,6 +313,21 @@ def test_dealing_out_fills_sequences_evenly():
     assert np.std(cost) < 0.3 * np.mean(cost)
 
 
+def test_remainders_go_to_the_cheapest_sequence_with_room():
+    lengths = [random.Random(i).randrange(1, 1024) for i in range(2000)]
+    n = -(-sum(lengths) // 1024)
+    room, cost, want = [1024] * n, [0.0] * n, [[] for _ in range(n)]
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+        fits = [s for s in range(n) if room[s] >= lengths[i]]
+        if fits:
+            s = min(fits, key=lambda s: (cost[s], s))
+            want[s].append(i)
+            room[s] -= lengths[i]
+            cost[s] += lengths[i] + lengths[i] ** 2 / 1024
+    parts, _ = deal_out(lengths, 1024, 1.0, 1 / 1024)
+    assert [[i for i, _, size in p if size == lengths[i]] for p in parts] == want
+
+
 def test_token_records_round_trip(spark, docs):
     path = scratch_dir(spark, "records")
     name = tokenizer_file("word_bpe_49k.json")
