@@ -14,21 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.tables import SPACES, packed, unpacked
+from tunelake.llm.tables import SPACES, UPPER, packed, unpacked
 from tunelake.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 from tunelake.session import written
 
 #: What separates words: everything else belongs to a word.
 GAP = r"[ \t-\r]+"
-#: Character classes whose shares are compared; all other characters form one more.
-CLASSES = {
-    "small letters": "[a-z]",
-    "capitals": "[A-Z]",
-    "other letters": r"[\p{L}\p{M}&&[^a-zA-Z]]",
-    "digits": r"\p{N}",
-    "gaps": r"[ \t-\r]",
-    "marks": r"[.,;:!?'\"()\-]",
-}
+#: Character classes whose shares are compared: small letters, capitals, gaps and
+#: marks, then other letters and digits; all other characters form one more.
+LISTED = ["abcdefghijklmnopqrstuvwxyz", UPPER, SPACES, ".,;:!?'\"()-"]
+PATTERNS = [r"[\p{L}\p{M}]", r"\p{N}"]
+SYMBOLS = "[#*$%&|<>]"
 #: Parts in which a language's documents meet its reference where references are too many to broadcast.
 PARTS = 32
 
@@ -71,6 +67,8 @@ class FitRules:
     min_words: int = 100
     most_char_distance: float = 0.25
     most_word_distance: float = 0.3
+    #: Characters, and words, that a language's other documents must have to be its reference.
+    least_reference: int = 20_000
 
 
 def with_value(value: Column, body) -> Column:
@@ -124,57 +122,87 @@ def repeated_lines(text: Column) -> Column:
 
 
 def class_counts(text: Column) -> Column:
-    """Characters of each class, and of no class at the end."""
-    counts = F.array(*[F.regexp_count(text, F.lit(c)) for c in CLASSES.values()])
-    return with_value(
-        counts, lambda c: F.array_append(c, F.char_length(text) - F.aggregate(c, F.lit(0), lambda total, x: total + x))
-    )
+    """Characters of each class, then of no class, and ``SYMBOLS`` at the end.
+
+    Listed characters are taken out one class after another, so each step reads
+    only what the ones before it left.
+    """
+
+    def count(rest: Column, listed: list[str], found: list[Column]) -> Column:
+        if listed:
+            return with_value(
+                F.translate(rest, listed[0], ""),
+                lambda t: count(t, listed[1:], [*found, F.char_length(rest) - F.char_length(t)]),
+            )
+        others = F.array(*[F.regexp_count(rest, F.lit(p)) for p in PATTERNS])
+        return with_value(
+            others,
+            lambda o: F.array(*found, o[0], o[1], F.char_length(rest) - o[0] - o[1], F.regexp_count(rest, F.lit(SYMBOLS))),
+        )
+
+    return count(text, LISTED, [])
+
 
+N_CLASSES = len(LISTED) + len(PATTERNS) + 1
 
-def distance(counts: Column, shares: Column) -> Column:
-    """Jensen-Shannon distance, from 0 to 1, of counted to expected shares."""
-    total = F.aggregate(counts, F.lit(0), lambda t, x: t + x)
+
+def total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda t, x: t + x)
+
+
+def distance(counts: Column, expected: Column) -> Column:
+    """Jensen-Shannon distance, from 0 to 1, between the shares of two lists of
+    counts; NULL if one of them is empty."""
 
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
     def js(n: Column) -> Column:
-        parts = F.zip_with(counts, shares, lambda x, q: part(x / n, q) + part(q, x / n))
-        return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda t, x: t + x) / 2, F.lit(0.0)))
+        parts = F.zip_with(counts, expected, lambda x, y: part(x / n[0], y / n[1]) + part(y / n[1], x / n[0]))
+        return F.when((n[0] > 0) & (n[1] > 0), F.sqrt(F.greatest(total(parts) / 2, F.lit(0.0))))
+
+    return with_value(F.array(total(counts), total(expected)), js)
 
-    return F.when(total > 0, with_value(total, js))
+
+def any_letters(counts: Column) -> Column:
+    """Class counts with all letters as one class, to compare texts of different scripts."""
+    return F.array(counts[0] + counts[1] + counts[4], counts[2], counts[3], counts[5], counts[6])
 
 
 def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
-    """For each language its ``char_shares``, ``common`` words and
-    ``word_shares`` (of the common words, then of all others).
+    """For each language its ``chars`` (characters of each class), ``common``
+    words and ``word_counts`` (of the common words, then of all others), and
+    ``all_chars``, the characters of each class in all languages.
 
     ``docs`` holds ``lang`` and ``text``; a NULL language is one of its own.
-    Every language with a word has a row, however few its documents are.
+    Every language has a row, however few its documents are.
     """
     counts = docs.select("lang", class_counts(F.col("text")).alias("c"), F.size(words(F.col("text"))).alias("n"))
-    n_classes = len(CLASSES) + 1
     totals = counts.groupBy("lang").agg(
-        F.array(*[F.sum(F.col("c")[i]).cast("double") for i in range(n_classes)]).alias("chars"),
-        F.sum("n").alias("words"),
+        F.array(*[F.sum(F.col("c")[i]).cast("double") for i in range(N_CLASSES)]).alias("chars"),
+        F.sum("n").cast("double").alias("words"),
     )
     totals = written(totals, "language-totals")
+    every = totals.agg(*[F.sum(F.col("chars")[i]) for i in range(N_CLASSES)]).first()
     frequent = (
         docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang")
         .agg(F.call_function("approx_top_k", "word", F.lit(common_words), F.lit(10_000)).alias("top"))
     )
-    share = lambda x, n: F.when(n > 0, x / n).otherwise(0.0)
-    chars = F.aggregate("chars", F.lit(0.0), lambda t, x: t + x)
-    found = totals.alias("t").join(frequent.alias("f"), F.col("t.lang").eqNullSafe(F.col("f.lang")))
+    found = totals.alias("t").join(frequent.alias("f"), F.col("t.lang").eqNullSafe(F.col("f.lang")), "left")
+    top = F.coalesce("top", F.expr("CAST(array() AS ARRAY<STRUCT<item: STRING, count: BIGINT>>)"))
     found = found.select(
         F.col("t.lang").alias("lang"),
-        F.transform("chars", lambda x: share(x, chars)).alias("char_shares"),
-        F.transform("top", lambda x: x["item"]).alias("common"),
-        F.transform("top", lambda x: share(x["count"], F.col("words"))).alias("shares"),
+        "chars",
+        F.transform(top, lambda x: x["item"]).alias("common"),
+        F.transform(top, lambda x: x["count"].cast("double")).alias("counts"),
+        "words",
+    )
+    rest = F.greatest(F.col("words") - total(F.col("counts")), F.lit(0.0))
+    return found.select(
+        "lang", "chars", "common", F.array_append("counts", rest).alias("word_counts"),
+        F.array(*[F.lit(float(n or 0)) for n in every]).alias("all_chars"),
     )
-    rest = F.greatest(1 - F.aggregate("shares", F.lit(0.0), lambda t, x: t + x), F.lit(0.0))
-    return found.select("lang", "char_shares", "common", F.array_append("shares", rest).alias("word_shares"))
 
 
 def judge_documents(
@@ -191,7 +219,9 @@ def judge_documents(
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``char_distance``, ``word_distance``
     and ``kept``; columns of these names are replaced.  ``references`` come
-    from ``docs`` unless given.
+    from ``docs`` unless given; then each document is compared with the others
+    of its language, without itself.  Where these are too few, its characters
+    are held against all languages, with letters of all scripts as one class.
 
     A NULL text counts as empty and, having no words, is not kept.  A distance
     is NULL, and not held against the text, where the text is too short for it
@@ -199,7 +229,8 @@ def judge_documents(
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = docs.select(packed(docs).alias("row"), F.col(f"`{lang_col}`").alias("lang"), text.alias("text"))
-    if references is None:
+    learnt = references is None
+    if learnt:
         references = language_references(rows.select("lang", "text"), rules.common_words)
     references, small = broadcast_if_small(written(references, "language-references"), broadcast_limit)
     same = F.col("a.lang").eqNullSafe(F.col("b.lang"))
@@ -219,18 +250,38 @@ def judge_documents(
             ),
         )
 
+    def others(all_: Column, own: Column) -> Column:
+        """What is left of a reference without this document."""
+        return F.zip_with(all_, own, lambda x, y: F.greatest(x - y, F.lit(0.0))) if learnt else all_
+
     def measures(w: Column) -> Column:
-        chars = with_value(class_counts(text), lambda c: distance(c, F.col("char_shares")))
-        shares = with_value(counted(w), lambda c: distance(c, F.col("word_shares")))
-        return F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            repeated_lines(text).cast("long").alias("n_dup_lines"),
-            repeated_words(w).cast("long").alias("n_repeat_words"),
-            F.when(F.char_length(text) >= rules.min_chars, chars).alias("char_distance"),
-            F.when(F.size(w) >= rules.min_words, shares).alias("word_distance"),
-        )
+        def from_chars(c: Column) -> Column:
+            own = F.slice(c, 1, N_CLASSES)
+            rest = others(F.col("chars"), own)
+            known = total(rest) >= (rules.least_reference if learnt else 1)
+            apart = F.when(known, distance(own, rest)).otherwise(
+                distance(any_letters(own), any_letters(others(F.col("all_chars"), own)))
+            )
+            return F.struct(c[N_CLASSES].alias("symbols"), apart.alias("apart"))
+
+        def all_of(c: Column) -> Column:
+            def from_words(n: Column) -> Column:
+                return with_value(
+                    others(F.col("word_counts"), n),
+                    lambda rest: F.when(total(rest) >= (rules.least_reference if learnt else 1), distance(n, rest)),
+                )
+
+            return F.struct(
+                F.size(w).cast("long").alias("n_words"),
+                F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+                c["symbols"].cast("long").alias("n_symbols"),
+                repeated_lines(text).cast("long").alias("n_dup_lines"),
+                repeated_words(w).cast("long").alias("n_repeat_words"),
+                F.when(F.char_length(text) >= rules.min_chars, c["apart"]).alias("char_distance"),
+                F.when(F.size(w) >= rules.min_words, with_value(counted(w), from_words)).alias("word_distance"),
+            )
+
+        return with_value(with_value(class_counts(text), from_chars), all_of)
 
     def judged(m: Column) -> Column:
         failed = (m["n_words"] < rules.least_words) | (
