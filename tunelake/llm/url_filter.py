@@ -99,11 +99,13 @@ def in_cascade(levels: list[BloomFilter], key: Column) -> Column:
     return answer
 
 
-def possible_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every rule key that could fit, the longest first."""
+def possible_keys(host: Column, path: Column, depths: list[int], lengths: list[int]) -> Column:
+    """Every rule key that could fit, the longest first: the host's last labels,
+    as many as some rule has, with the first characters of the path."""
     labels = F.split(host, r"\.", -1)
     n = F.size(labels)
-    hosts = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n - i + 1), "."))
+    ends = [F.when(n >= k, F.array_join(F.slice(labels, F.greatest(n - k + 1, F.lit(1)), F.lit(k)), ".")) for k in depths]
+    hosts = F.filter(F.array(*ends), lambda x: x.isNotNull())
     starts = F.filter(F.array(*[F.when(F.char_length(path) >= k, F.substring(path, 1, k)) for k in lengths]), lambda x: x.isNotNull())
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
     ordered = F.sort_array(F.transform(keys, lambda k: F.struct((-F.char_length(k)).alias("n"), k.alias("key"))))
@@ -123,8 +125,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     keys = rules.where(F.col("host").isNotNull() & F.col("path").isNotNull()).select(
         F.concat(lower_ascii(F.col("host")), F.col("path")).alias("key"), F.char_length("path").alias("n"), (F.col("verdict") == "allow").alias("allow")
     )
-    keys = written(keys.groupBy("key").agg(F.max("n").alias("n"), F.max("allow").alias("allow")), "url-rules")
-    lengths = sorted(r["n"] for r in keys.select("n").distinct().collect())  # as many as path lengths
+    keys = keys.withColumn("depth", F.size(F.split(F.expr("left(key, char_length(key) - n)"), r"\.", -1)))
+    keys = keys.groupBy("key").agg(F.max("n").alias("n"), F.max("depth").alias("depth"), F.max("allow").alias("allow"))
+    keys = written(keys, "url-rules")
+    # as many as the rules have path lengths, and host depths
+    lengths, depths = (sorted(r[0] for r in keys.select(c).distinct().collect()) for c in ("n", "depth"))
     cascades = max(1, math.ceil(keys.count() / CASCADE_RULES))
 
     url = F.col(f"`{url_col}`")
@@ -132,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     rows = pages.select(packed(pages).alias("row"), lower_ascii(part(1)).alias("host"), part(2).alias("path"))
     rows = rows.withColumns({"rule": F.lit(None).cast("string"), "allowed": F.lit(None).cast("boolean")})
     if lengths:
-        asked = rows.select("host", "path").select(F.explode(possible_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
+        asked = rows.select("host", "path").select(F.explode(possible_keys(F.col("host"), F.col("path"), depths, lengths)).alias("key"))
         universe = written(
             asked.distinct().join(keys.select("key", "allow"), "key", "left").withColumn("listed", F.col("allow").isNotNull()),
             "url-keys",
@@ -142,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
             listed = build_cascade(own)
             allowed = build_cascade(own.where("listed").select("key", F.col("allow").alias("listed")))
             fits = lambda k: in_cascade(listed, k) & (F.pmod(F.hash(k), F.lit(cascades)) == i if cascades > 1 else F.lit(True))
-            found = F.get(F.filter(possible_keys(F.col("host"), F.col("path"), lengths), fits), F.lit(0))
+            found = F.get(F.filter(possible_keys(F.col("host"), F.col("path"), depths, lengths), fits), F.lit(0))
             rows = rows.withColumn("found", found)
             longer = F.col("found").isNotNull() & (F.char_length("found") > F.coalesce(F.char_length("rule"), F.lit(-1)))
             rows = rows.select(
