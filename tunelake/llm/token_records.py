@@ -122,13 +122,15 @@ def index_records(spark: SparkSession, path: str) -> DataFrame:
 
 def with_global_start(index: DataFrame) -> DataFrame:
     """Adds ``start``: the ids of all records in earlier files and before this
-    one in its file.  File names ascend with the document ids."""
+    one in its file.  Files are numbered by document id, and numbers beyond
+    99,999 are longer, so names alone don't order them."""
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
+    number = F.regexp_extract("file", r"part-(\d+)", 1).try_cast("long")
     # one row for each file
     before = files.select(
         "file",
         F.coalesce(
-            F.sum("in_file").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("in_file").over(Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("in_earlier"),
     )
     return index.join(before, "file").withColumn("start", F.col("in_earlier") + F.col("tokens_before"))
