@@ -341,6 +341,21 @@ def test_token_records_round_trip(spark, docs):
     assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
 
 
+def test_starts_follow_file_numbers(spark):
+    rows = [("part-100000-x.bin", 0, 5), ("part-99999-x.bin", 0, 7), ("part-99999-x.bin", 7, 2)]
+    index = spark.createDataFrame(rows, "file string, tokens_before long, n_tokens long")
+    assert {(r.file[5:8], r.tokens_before): r.start for r in with_global_start(index).collect()} == {
+        ("999", 0): 0, ("999", 7): 7, ("100", 0): 9
+    }
+
+
+def test_hosts_with_very_many_labels(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "net/en/x"), (2, "http://net")], "page_id long, url string")
+    rules = spark.createDataFrame([("block", "net", "/"), ("allow", "a.net", "/en/")], "verdict string, host string, path string")
+    got = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [("a.net/en/", "allow"), (None, "allow")]
+
+
 def test_damaged_records_are_noticed():
     data = bytearray(frame(1, b"\1\0\0\0") + b"\n")
     assert list(records(bytes(data))) == [(0, len(data), 1, b"\1\0\0\0")]

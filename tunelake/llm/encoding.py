@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 #: Pieces that a worker remembers; later ones are encoded each time they occur.
@@ -43,7 +44,6 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        import numpy as np
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -51,7 +51,11 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+        def encode(text: str) -> bytes:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+
         self.whole = encode
         pre, norm = spec.get("pre_tokenizer") or {}, json.dumps(spec.get("normalizer"))
         self.attaches = pre.get("type") == "ByteLevel" and pre.get("use_regex") and norm == "null" and not pre["add_prefix_space"]

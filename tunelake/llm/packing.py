@@ -8,10 +8,10 @@ that still has room, so sequences come out full and similarly expensive.
 
 from __future__ import annotations
 
-import heapq
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +38,8 @@ def deal_out(lengths: list[int], capacity: int, linear: float, quadratic: float)
     room that is left.
     """
     n = -(-sum(lengths) // capacity)
-    room, cost = [capacity] * n, [0.0] * n
+    room, cost = np.full(n, capacity), np.zeros(n)
     parts: list[list[tuple[int, int, int]]] = [[] for _ in range(n)]
-    open_ = [(0.0, s) for s in range(n)]  # a heap by cost
 
     def put(s: int, piece: int, start: int, length: int) -> None:
         parts[s].append((piece, start, length))
@@ -49,29 +48,22 @@ def deal_out(lengths: list[int], capacity: int, linear: float, quadratic: float)
 
     left = []
     for piece in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        passed = []
-        while open_ and room[open_[0][1]] < lengths[piece] and len(passed) < 64:
-            passed.append(heapq.heappop(open_))
-        if open_ and room[open_[0][1]] >= lengths[piece]:
-            s = heapq.heappop(open_)[1]
+        s = int(np.where(room >= lengths[piece], cost, np.inf).argmin())
+        if room[s] >= lengths[piece]:
             put(s, piece, 0, lengths[piece])
-            if room[s]:
-                heapq.heappush(open_, (cost[s], s))
         else:
             left.append(piece)
-        for x in passed:
-            heapq.heappush(open_, x)
     gaps = sorted((s for s in range(n) if room[s]), key=lambda s: (cost[s], s), reverse=True)
     for piece in left:
         start = 0
         while start < lengths[piece]:
             s = gaps[-1]
-            length = min(room[s], lengths[piece] - start)
+            length = min(int(room[s]), lengths[piece] - start)
             put(s, piece, start, length)
             start += length
             if not room[s]:
                 gaps.pop()
-    return parts, cost
+    return parts, cost.tolist()
 
 
 def pack_documents(
