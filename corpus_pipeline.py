@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.decontamination import contaminated_documents
 from tunelake.llm.encoding import tokenizer_file
-from tunelake.llm.language_fit import judge_documents
+from tunelake.llm.language_fit import FitRules, judge_documents
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.packing import pack_documents
 from tunelake.llm.similarity_join import similar_documents
@@ -17,8 +17,8 @@ from tunelake.session import scratch_dir, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that read like ordinary text of their language."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    """Keep documents that read like ordinary text of their language, however short."""
+    return judge_documents(docs, rules=FitRules(least_words=1)).where("kept").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
