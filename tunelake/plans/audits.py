@@ -7,7 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions import blank_to_null, is_int32_text, match_text, round_match_key, trim_spaces
+from tunelake.functions import (
+    blank_to_null,
+    epoch_ms_to_timestamp,
+    is_int32_text,
+    match_text,
+    round_match_key,
+    trim_spaces,
+)
 from tunelake.operators.quality import key_report
 from tunelake.plans.star import CLEAN_PLAY_KEYS_SQL, EVENT_KEY, MATCH_KEY, identified_plays, song_catalog
 
@@ -46,7 +53,7 @@ def delivery_day(source_file) -> F.Column:
 def late_arrival_report(events: DataFrame) -> DataFrame:
     e = events.select(
         delivery_day(F.col("source_file")).alias("day"),
-        F.to_date(F.timestamp_millis("ts")).alias("event_day"),
+        F.to_date(epoch_ms_to_timestamp("ts")).alias("event_day"),
     )
     late = F.col("event_day") < F.col("day")
     return e.groupBy("day").agg(
@@ -98,8 +105,8 @@ def feed_file_inventory(events: DataFrame) -> DataFrame:
     return events.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("sessionId").alias("sessions"),
-        F.timestamp_millis(F.min("ts")).alias("first_event"),
-        F.timestamp_millis(F.max("ts")).alias("last_event"),
+        F.min(epoch_ms_to_timestamp("ts")).alias("first_event"),
+        F.max(epoch_ms_to_timestamp("ts")).alias("last_event"),
     )
 
 

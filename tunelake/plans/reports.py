@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions import trim_spaces
+from tunelake.functions import epoch_ms_to_timestamp, trim_spaces
 from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.sequence import sequence_neighbors
 from tunelake.plans.star import CLEAN_PLAY_KEYS_SQL
@@ -261,7 +261,7 @@ def churned_users(events: DataFrame, plays: DataFrame) -> DataFrame:
         )
         .groupBy(user_id_from_text("userId").alias("user_id"))
         .agg(F.min("ts").alias("ts"))
-        .select("user_id", F.timestamp_millis("ts").alias("cancelled_at"))
+        .select("user_id", epoch_ms_to_timestamp("ts").alias("cancelled_at"))
     )
     # cancellations are one row per user: broadcast when measured small, so
     # the plays of a very active listener are never shuffled to one task
@@ -287,17 +287,17 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def page_views_by_day(events: DataFrame) -> DataFrame:
-    e = distinct_events(events).where(F.col("ts").isNotNull())
+    e = distinct_events(events).where(epoch_ms_to_timestamp("ts").isNotNull())
     uid = trim_spaces("userId")
-    return e.groupBy(F.to_date(F.timestamp_millis("ts")).alias("day"), "page").agg(
+    return e.groupBy(F.to_date(epoch_ms_to_timestamp("ts")).alias("day"), "page").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct(F.when(uid != "", uid)).alias("users"),
     )
 
 
 def auth_traffic_by_day(events: DataFrame) -> DataFrame:
-    e = distinct_events(events).where(F.col("ts").isNotNull())
-    return e.groupBy(F.to_date(F.timestamp_millis("ts")).alias("day"), "auth").agg(
+    e = distinct_events(events).where(epoch_ms_to_timestamp("ts").isNotNull())
+    return e.groupBy(F.to_date(epoch_ms_to_timestamp("ts")).alias("day"), "auth").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("page") == F.lit("NextSong")).alias("plays"),
     )
