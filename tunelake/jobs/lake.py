@@ -6,12 +6,14 @@ directory (``spark.checkpoint.dir``) and returns what it reads back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake import schemas
 from tunelake.jobs.common import feed
-from tunelake.plans import daily_load, incremental, lake_job, star
+from tunelake.plans import daily_load, incremental, lake_job, star, versions
 from tunelake.session import scratch_dir, use_utc
 from tunelake.sources import json_lines, lake
 
@@ -185,6 +187,28 @@ def lake_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_load.file_log(feed(spark, data_dir, "song_lines"), feed(spark, data_dir, "log_lines"))
 
 
+def lake_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the lake once for every month of deliveries, each a version of its
+    own, then read all versions back and count the rows of their tables."""
+    use_utc(spark)
+    out = out or scratch_dir(spark, "lake")
+    events = feed(spark, data_dir, "listen_events")
+    delivered = F.substring("source_file", 1, len("log_data/2026/10"))
+    months = sorted(r["month"] for r in events.select(delivered.alias("month")).distinct().collect())
+    catalog = feed(spark, data_dir, "song_records")
+    for month in months:
+        versions.publish_delivery(
+            spark, out, month, events.where(delivered <= month), events.where(delivered == month), catalog
+        )
+        catalog = None
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(month).alias("version"), F.lit(table).alias("table"), "rows")
+        for month in months
+        for table, df in versions.read_lake(spark, out, month).items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def quarantine_log_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write malformed raw log lines to the quarantine and read them back."""
     use_utc(spark)

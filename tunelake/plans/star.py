@@ -171,8 +171,8 @@ def match_plays(plays: DataFrame, lookup: DataFrame, broadcast_limit: int | None
     return keyed.join(side, MATCH_KEY, "left").drop(*MATCH_KEY)
 
 
-def songplay_columns(matched: DataFrame) -> DataFrame:
-    """Project matched plays to the published songplays columns."""
+def songplay_columns(matched: DataFrame, *more: str) -> DataFrame:
+    """Project matched plays to the published songplays columns, and ``more`` of their own."""
     return matched.select(
         surrogate_key("user_id", "sessionId", "ts").alias("songplay_id"),
         "start_time",
@@ -185,6 +185,7 @@ def songplay_columns(matched: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"),
         F.year("start_time").alias("year"),
         F.month("start_time").alias("month"),
+        *more,
     )
 
 
