@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.jobs.common import feed, linked_plays, plays, songplays, songs_and_artists
 from tunelake.plans import reports as R
-from tunelake.plans import sessions, star
+from tunelake.plans import sessions, star, together
 
 
 def top_songs_month(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 12) -> DataFrame:
@@ -155,3 +155,8 @@ def session_gap_report(spark: SparkSession, data_dir: str, idle_seconds: int = 1
 def simultaneous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners whose account plays in several sessions at the same time."""
     return sessions.simultaneous_sessions(plays(spark, data_dir, ["length"]))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs most often heard in the same sessions, for every song."""
+    return together.songs_played_together(plays(spark, data_dir, ["song", "artist"]))
