@@ -5,7 +5,9 @@ keep their files.  The remaining rows are written to the shared folder first and
 then replace the partition, so no file of the lake is left with an erased row.
 
 ``songplays`` is rewritten last, because its rows tell which partitions are
-concerned: if the job stops before, running it again does what is missing.
+concerned: if the job stops before, running it again does what is missing.  A stop
+while Spark replaces a partition can leave it empty; its remaining rows are then in
+the shared folder.
 """
 
 from __future__ import annotations
