@@ -43,3 +43,16 @@ def test_fuzzy_matching_links_near_names(spark):
     matched = star.match_plays(plays, star.song_lookup_keys(songs, artists))
     got = {r.song: r.song_id for r in models.fuzzy_song_matches(matched, songs, artists).collect()}
     assert got == {"Red Sky ": "S1", "COLD MOON": "S3"}
+
+
+def test_each_candidate_is_found_once_and_not_shuffled_again(spark):
+    # names made up for the test; they agree by title and length, by artist and length, by both texts, or by all
+    names = spark.createDataFrame([("Red Sky", "Band", 210.4)], "song string, artist string, length double")
+    catalog = spark.createDataFrame(
+        [("S1", "A1", "red sky", "BAND", 211.0), ("S2", "A2", "Red  Sky", "Other", 209.9), ("S3", "A1", "Blue", "Band", 210.0),
+         ("S4", "A1", "Red Sky", "Band", 300.0), ("S5", "A1", None, "Band", 210.0), ("S6", "A2", "Red Sky", "Other", 300.0)],
+        "song_id string, artist_id string, title string, artist_name string, duration double",
+    )
+    pairs = models.candidate_pairs(names, catalog)
+    assert sorted(r.song_id for r in pairs.collect()) == ["S1", "S2", "S3", "S4", "S5"]
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()

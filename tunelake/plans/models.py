@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tunelake.functions import is_int32_text, user_id_from_text
 from tunelake.operators.sequence import sequence_neighbors
 from tunelake.plans.star import song_catalog
+from tunelake.session import written
 
 PAGE_COUNTS = {
     "thumbs_up": "Like",
@@ -180,34 +181,31 @@ MATCH_FEATURES = ["title_sim", "artist_sim", "length_gap", "title_eq", "artist_e
 
 
 def candidate_pairs(names: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Candidate songs for distinct delivered (song, artist, length) names,
-    through three exact blocking keys; each key is an equi-join, so the
-    number of candidates follows the data, not the square of a group."""
-    p = names.select(
-        "song", "artist", "length",
-        _norm(F.col("song")).alias("p_title"), _norm(F.col("artist")).alias("p_artist"),
-        F.col("length").alias("p_length"), F.floor("length").alias("p_bucket"),
-    )
+    """Candidate songs for delivered names (song, artist, length), through three
+    exact blocking keys: title and length, artist and length, title and artist.
+
+    Lengths agree when their whole seconds are at most one apart.  Each key only
+    gives the pairs that no earlier key has given, so pairs needn't be compared
+    with each other.  Further columns of ``names`` are kept.
+    """
+    p = names.withColumns({
+        "p_title": _norm(F.col("song")), "p_artist": _norm(F.col("artist")),
+        "p_length": F.col("length"), "p_bucket": F.floor("length"),
+    }).drop("song", "artist", "length")
     c = catalog.select(
         "song_id", "artist_id",
         _norm(F.col("title")).alias("c_title"), _norm(F.col("artist_name")).alias("c_artist"),
         F.col("duration").alias("c_duration"), F.floor("duration").alias("c_bucket"),
     )
-    by_text = p.join(c, (p.p_title == c.c_title) & (p.p_artist == c.c_artist))
-    parts = [by_text]
-    for shift in (-1, 0, 1):
-        parts.append(p.join(c, (p.p_title == c.c_title) & (p.p_bucket + shift == c.c_bucket)))
-        parts.append(p.join(c, (p.p_artist == c.c_artist) & (p.p_bucket + shift == c.c_bucket)))
-    cols = ["song", "artist", "length", "p_title", "p_artist", "p_length", "song_id", "artist_id",
-            "c_title", "c_artist", "c_duration"]
-    return _union([x.select(*cols) for x in parts]).dropDuplicates(["song", "artist", "length", "song_id"])
-
-
-def _union(frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    near = c.withColumn("near", F.explode(F.array(*[F.col("c_bucket") + shift for shift in (-1, 0, 1)])))
+    same_title = F.coalesce(F.col("p_title") == F.col("c_title"), F.lit(False))
+    same_length = F.coalesce(F.abs(F.col("p_bucket") - F.col("c_bucket")) <= 1, F.lit(False))
+    by_title = p.join(near, (F.col("p_title") == F.col("c_title")) & (F.col("p_bucket") == F.col("near"))).drop("near")
+    by_artist = p.join(
+        near, (F.col("p_artist") == F.col("c_artist")) & (F.col("p_bucket") == F.col("near")) & ~same_title
+    ).drop("near")
+    by_text = p.join(c, (F.col("p_title") == F.col("c_title")) & (F.col("p_artist") == F.col("c_artist")) & ~same_length)
+    return by_title.unionByName(by_artist).unionByName(by_text).drop("p_bucket", "c_bucket")
 
 
 def fuzzy_song_matches(matched_plays: DataFrame, songs: DataFrame, artists: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -215,30 +213,31 @@ def fuzzy_song_matches(matched_plays: DataFrame, songs: DataFrame, artists: Data
     most likely catalog song when its learned score reaches ``threshold``.
 
     Training pairs come from names that did match exactly: their matched
-    song is a positive, their other candidates are negatives.
+    song is a positive, their other candidates are negatives.  Candidates are
+    scored where they are joined and never stored.
     """
-    catalog = song_catalog(songs, artists)
-    names = matched_plays.groupBy("song", "artist", "length").agg(
-        F.count(F.lit(1)).alias("plays"), F.first("song_id", ignorenulls=True).alias("exact_song_id")
-    ).where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull())
-    cand = _pair_features(candidate_pairs(names.select("song", "artist", "length"), catalog))
-    cand = cand.join(names, ["song", "artist", "length"])
-    train = cand.where(F.col("exact_song_id").isNotNull()).withColumn(
-        "label", (F.col("song_id") == F.col("exact_song_id")).cast("double")
-    )
+    catalog = written(song_catalog(songs, artists), "catalog")
+    names = matched_plays.where(
+        F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
+    ).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"), F.max("song_id").alias("exact_song_id"))
+    names = written(names.withColumn("name", F.monotonically_increasing_id()), "names")
+    exact = F.col("exact_song_id").isNotNull()
+    label = (F.col("song_id") == F.col("exact_song_id")).cast("double").alias("label")
+    known = names.where(exact).select("song", "artist", "length", "exact_song_id")
+    train = _pair_features(candidate_pairs(known, catalog)).select(*MATCH_FEATURES, label)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
     ])
     model = pipe.fit(train)
-    todo = cand.where(F.col("exact_song_id").isNull())
-    scored = model.transform(todo).withColumn("score", vector_to_array("probability")[1])
-    best = scored.groupBy("song", "artist", "length").agg(
-        F.max(F.struct("score", F.col("song_id"), "artist_id", "plays")).alias("b")
-    )
-    return best.where(F.col("b.score") >= threshold).select(
+    todo = names.where(~exact).select("song", "artist", "length", "name")
+    scored = model.transform(_pair_features(candidate_pairs(todo, catalog)))
+    best = scored.select("name", vector_to_array("probability")[1].alias("score"), "song_id", "artist_id").where(
+        F.col("score") >= threshold
+    ).groupBy("name").agg(F.max(F.struct("score", "song_id", "artist_id")).alias("b"))
+    return names.join(best, "name").select(
         "song", "artist", "length", F.col("b.song_id").alias("song_id"), F.col("b.artist_id").alias("artist_id"),
-        F.col("b.score").alias("score"), F.col("b.plays").alias("plays"),
+        F.col("b.score").alias("score"), "plays",
     )
 
 
