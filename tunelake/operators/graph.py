@@ -7,6 +7,7 @@ the current steps.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,15 +94,22 @@ def pagerank(
     iteration decays geometrically, so equally spaced iterates qualify).
     Iteration always continues from there until the stopping rule holds, so
     extrapolation can only change how many steps are needed, not the answer.
+
+    Nodes are numbered, and the edges are kept dealt out by their source for as
+    long as the loop runs, so a step shuffles numbers only and never the edges.
     """
-    nodes = cut_lineage(nodes.select("node").distinct())
+    names = cut_lineage(cut_lineage(nodes.select("node").distinct()).withColumn("id", F.monotonically_increasing_id()))
+    nodes = names.select(F.col("id").alias("node"))
     n = nodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return names.select("node", F.lit(0.0).alias("rank"))
+    src, dst = (names.select(F.col("node").alias(c), F.col("id").alias(f"{c}_id")) for c in ("src", "dst"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    trans = cut_lineage(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    numbered = edges.join(out_w, "src").join(src, "src").join(dst, "dst").select(
+        F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), (F.col("weight") / F.col("out_w")).alias("p")
     )
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trans = cut_lineage(numbered).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     x = cut_lineage(nodes.withColumn("x", F.lit(1.0 / n)))
 
     zero = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("c"))
@@ -138,7 +146,9 @@ def pagerank(
             x = cut_lineage(_aitken(*history))
             total = float(x.agg(F.sum("x")).first()[0])
             history = [x]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    trans.unpersist()
+    ranks = x.select(F.col("node").alias("id"), (F.col("x") / F.lit(total)).alias("rank"))
+    return names.join(ranks, "id").select("node", "rank")
 
 
 def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
