@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import epoch_ms_to_timestamp, trim_spaces
+from tunelake.operators.dedupe import drop_repeats
 from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.sequence import sequence_neighbors
 from tunelake.plans.star import CLEAN_PLAY_KEYS_SQL
@@ -283,7 +284,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """Events with repeat deliveries removed: equal in every log field."""
     from tunelake.schemas import LOG_COLUMNS
 
-    return events.select(*LOG_COLUMNS).distinct()
+    return drop_repeats(events.select(*LOG_COLUMNS), LOG_COLUMNS)
 
 
 def page_views_by_day(events: DataFrame) -> DataFrame:
