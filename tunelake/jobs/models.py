@@ -26,6 +26,6 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_song_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most likely catalog song for delivered names that miss the exact keys."""
     songs, artists = songs_and_artists(spark, data_dir)
-    plays = star.clean_plays(feed(spark, data_dir, "listen_events"))
+    plays = star.clean_plays(feed(spark, data_dir, "listen_events"), star.NAME_FIELDS)
     matched = star.match_plays(plays, star.song_lookup_keys(songs, artists))
     return models.fuzzy_song_matches(matched, songs, artists)

@@ -58,7 +58,9 @@ def listener_features(events: DataFrame, plays: DataFrame) -> DataFrame:
         ((F.max("ts") - F.min("registration")) / F.lit(86_400_000.0)).alias("tenure_days"),
         *page_aggs,
     )
-    p = plays.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
+    p = plays.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()).select(
+        "user_id", "sessionId", "start_time", "itemInSession", "level"
+    )
     skips = play_skips(p)
     hour = F.hour("start_time")
     n = F.count(F.lit(1))
