@@ -17,9 +17,9 @@ def expected(plays):
     return likeness
 
 
-def check(spark, plays, n):
+def check(spark, plays, n, **limits):
     got = defaultdict(dict)
-    rows = songs_played_together(spark.createDataFrame(plays, "sessionId bigint, song string, artist string"), n).collect()
+    rows = songs_played_together(spark.createDataFrame(plays, "sessionId bigint, song string, artist string"), n, **limits).collect()
     for r in rows:
         got[r.song, r.artist][r.rank] = ((r.other_song, r.other_artist), r.similarity)
     want = {a: others for a, others in expected(plays).items() if others}
@@ -36,7 +36,18 @@ def test_equals_all_pairs_compared(spark):
     plays = [(s, f"t{int(rng.paretovariate(0.6)) % 90}", f"a{rng.randrange(2)}") for s in range(60) for _ in range(rng.randrange(1, 12))]
     plays += [(s, "Hit", "A") for s in range(60)] + [(100, f"t{i}", "a0") for i in range(150)] + [(101, f"t{i}", "a0") for i in range(60, 140)]
     plays += [(1, " hit ", "a"), (1, "É", "a"), (2, "é ", "A"), (None, "x", "y"), (3, None, "y"), (3, "x", None), (500, "alone", "z")]
-    check(spark, plays, 10)
+    for limits in ({}, {"long_session": 100}, {"many_sessions": 20}, {"long_session": 0}):
+        check(spark, plays, 10, **limits)
+
+
+def test_pairs_are_not_shuffled(spark):
+    plays = [(s, f"t{i}", "a") for s in range(3) for i in range(40)]
+    df = songs_played_together(spark.createDataFrame(plays, "sessionId bigint, song string, artist string"), many_sessions=3)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    packed = plan[plan.index("Generate explode"):]
+    above = plan[:plan.index("Generate explode")]
+    assert "Exchange hashpartitioning(id" in packed.split("Scan parquet")[0]
+    assert "Exchange" not in above[above.rindex("Window ["):]
 
 
 def test_no_plays(spark):
