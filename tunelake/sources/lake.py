@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunelake.session import COMPRESSION
+
 log = logging.getLogger(__name__)
 
 
@@ -25,6 +27,7 @@ def write_partitioned(
     mode: str = "overwrite",
     max_records_per_file: int | None = 5_000_000,
     replace_all: bool = False,
+    dealt: bool = False,
 ) -> None:
     """Write Hive-style partitions with few files per partition.
 
@@ -33,16 +36,17 @@ def write_partitioned(
     a hot month neither becomes one giant task nor hundreds of tiny files.
     A NULL value goes to the default partition and reads back as NULL.
     An overwrite replaces the partitions that ``df`` has, or with
-    ``replace_all`` the whole table.
+    ``replace_all`` the whole table.  With ``dealt`` the rows already lie by
+    partition and are written where they are.
     """
     cols = list(partition_by)
-    out = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
+    out = df if dealt else df.hint("rebalance", *cols)
     w = out.write.mode(mode).option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     if cols:
         w = w.partitionBy(*cols)
-    w.parquet(path)
+    w.parquet(path, compression=COMPRESSION)
 
 
 def write_compact(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -52,7 +56,7 @@ def write_compact(df: DataFrame, path: str, files: int | None = None) -> None:
     without a cap adaptive execution picks the file count from the data size.
     """
     out = df.repartition(files) if files else df.hint("rebalance")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tunelake.session import COMPRESSION
+
 # For each table, the writes that hold each partition ("" where a table has none).
 Tables = dict[str, dict[str, list[str]]]
 
@@ -93,7 +95,7 @@ def write_folders(df: DataFrame, root: str, table: str, partition_by: Sequence[s
     """Write rows to a folder of their own; returns the partitions it holds."""
     rev = uuid.uuid4().hex[:12]
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{root}/{table}/rev={rev}")
+    writer.parquet(f"{root}/{table}/rev={rev}", compression=COMPRESSION)
     return {p: [rev] for p in partitions_of(df.sparkSession, f"{root}/{table}/rev={rev}", len(partition_by))}
 
 
