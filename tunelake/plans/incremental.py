@@ -86,8 +86,8 @@ def append_plays(new: DataFrame, table: str, keys_table: str, songs: DataFrame,
     running the load again replaces what it had written.
     """
     parts = ["year", "month", "load"]
-    fact = star.fact_songplays(new, songs, artists).withColumn("load", F.lit(load))
-    lake.write_partitioned(fact, table, parts)
+    fact = star.fact_songplays(new, songs, artists, by_month=True).withColumn("load", F.lit(load))
+    lake.write_partitioned(fact, table, parts, dealt=True)
     month = {"year": F.year("start_time"), "month": F.month("start_time"), "load": F.lit(load)}
     lake.write_partitioned(new.withColumns(month).select(*star.EVENT_KEY, *parts), keys_table, parts)
 
@@ -151,5 +151,5 @@ def backfill_touched_months(
     partitions; every other partition keeps its files."""
     if not months:
         return
-    fact = star.fact_songplays(all_plays, songs, artists).where(month_filter(months))
-    lake.write_partitioned(fact.select(*SONGPLAYS.fieldNames()), table, ["year", "month"], mode="overwrite")
+    fact = star.fact_songplays(all_plays, songs, artists, by_month=True).where(month_filter(months))
+    lake.write_partitioned(fact.select(*SONGPLAYS.fieldNames()), table, ["year", "month"], mode="overwrite", dealt=True)
