@@ -72,7 +72,8 @@ def _replace(left: DataFrame, path: str, parts: list[str], changed: list[tuple],
         return
     full = [m for m in changed if after.get(m)]
     if full:
-        lake.write_partitioned(left.where(month_filter(full)), path, parts)
+        # the rows come from the partition's own files, so they lie together already
+        lake.write_partitioned(left.where(month_filter(full)), path, parts, dealt=True)
     for year, month in (m for m in changed if not after.get(m)):
         folder = "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(MONTH, (year, month)))
         left.where(F.lit(False)).drop(*parts).write.mode("overwrite").parquet(f"{path}/{folder}")
