@@ -87,7 +87,7 @@ def append_plays(new: DataFrame, table: str, keys_table: str, songs: DataFrame,
     """
     parts = ["year", "month", "load"]
     fact = star.fact_songplays(new, songs, artists, by_month=True).withColumn("load", F.lit(load))
-    lake.write_partitioned(fact, table, parts, dealt=True)
+    lake.write_partitioned(fact, table, parts, "overwrite", 5_000_000, False, True)  # dealt by month already
     month = {"year": F.year("start_time"), "month": F.month("start_time"), "load": F.lit(load)}
     lake.write_partitioned(new.withColumns(month).select(*star.EVENT_KEY, *parts), keys_table, parts)
 
