@@ -1,7 +1,9 @@
 """Removal of repeats: exact rows, and wide rows stay where they are."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import event, events_df
-from tunelake.operators import drop_repeats, keep_one
+from tunelake.operators import dedupe, drop_repeats, keep_one
 from tunelake.plans import star
 
 
@@ -23,3 +25,11 @@ def test_plays_delivered_once_are_not_shuffled(spark, tmp_path):
     plays = star.clean_plays(spark.read.parquet(f"{tmp_path}/events"))
     plan = plays._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti, BuildRight" in plan and plays.count() == 2000
+
+
+def test_keys_that_share_a_bit_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "MAP_BITS", 1 << 10)
+    once = spark.range(5000).withColumn("v", F.lit("x"))
+    assert dedupe.repeat_map(once, ["id"]).count() == 0
+    assert dedupe.repeat_map(once.union(once.limit(1)), ["id"]).count() == 1
+    assert drop_repeats(once.union(once.limit(9)), ["id"]).count() == 5000
