@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import EVENING, event, events_df, song, songs_df
 from tunelake.jobs.common import feed
+from tunelake.jobs import models as jobs
 from tunelake.plans import models, star
 
 
@@ -56,3 +57,8 @@ def test_each_candidate_is_found_once_and_not_shuffled_again(spark):
     pairs = models.candidate_pairs(names, catalog)
     assert sorted(r.song_id for r in pairs.collect()) == ["S1", "S2", "S3", "S4", "S5"]
     assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_reads_finished_features(spark, sf0001):
+    plan = jobs._features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.jobs.common import feed, songs_and_artists
 from tunelake.plans import models, star
+from tunelake.session import written
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listener, written once: training reads it many times."""
     events = feed(spark, data_dir, "listen_events")
-    return models.listener_features(events, star.clean_plays(events))
+    return written(models.listener_features(events, star.clean_plays(events)), "features")
 
 
 def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
