@@ -67,6 +67,12 @@ def test_every_version_equals_a_rebuild_and_can_be_made_current(spark, lake_copy
         manifest.make_current(spark, root, "c")
 
 
+def test_a_delivery_leaves_earlier_rows_in_their_folders(spark, published):
+    a, b = (manifest.find_version(spark, published, name).tables for name in "ab")
+    for table in ("time", "songplays"):
+        assert a[table] and all(b[table][p][:len(revs)] == revs for p, revs in a[table].items())
+
+
 @pytest.mark.parametrize("step", ["write_folders", "publish"])
 def test_a_stopped_publish_or_merge_changes_nothing(spark, lake_copy, monkeypatch, step):
     root = lake_copy

@@ -1,16 +1,19 @@
 """Publishing a lake as versions, and merging the small files of a live table.
 
-``publish_delivery`` adds a delivery to the current version.  It rebuilds only the
-play months that the delivery reaches; all other partitions, and the catalog if it
+``publish_delivery`` adds a delivery to the current version.  It writes only the
+plays that no earlier delivery brought; all earlier rows, and the catalog if it
 didn't change, keep their folders and are shared between versions.  ``compact``
 rewrites the partitions of a table that have more files than their size calls for.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.operators import broadcast_if_small
 from tunelake.plans import incremental, star
 from tunelake.schemas import LAKE_TABLES, SONGPLAYS
 from tunelake.session import written
@@ -20,6 +23,9 @@ from tunelake.sources.versions import Version
 FILE_BYTES = 128 * 1024 * 1024
 # The users table also keeps what orders plays, which its published schema leaves out.
 USERS_STATE = "user_id int, first_name string, last_name string, gender string, level string, ts bigint, sessionId bigint, itemInSession bigint"
+# Versions also keep the event keys of their plays, by which repeats in later deliveries are known.
+PLAY_KEYS = "play_keys"
+PLAY_KEYS_SCHEMA = "userId string, sessionId bigint, itemInSession bigint, ts bigint"
 
 
 def publish_delivery(
@@ -27,10 +33,11 @@ def publish_delivery(
 ) -> Version:
     """Publish the current version plus one delivery of events as version ``name``.
 
-    ``events`` are all events up to and with the delivery; of these only the play
-    months that the delivery reaches are read.  With ``catalog`` (song records) the
-    songs and artists are replaced and every month is matched again; the first
-    version needs it.
+    The delivery's new plays are added to their months.  With ``catalog`` (song
+    records) the songs and artists are replaced and every month is matched again; the
+    first version needs it.  ``events`` are all events up to and with the delivery,
+    read for a new catalog.  If the current version has no event keys of its plays,
+    the months that the delivery reaches are rebuilt from them.
     """
     before = versions.find_version(spark, root)
     if before is None and catalog is None:
@@ -42,23 +49,56 @@ def publish_delivery(
     now = Version(name, tables=tables)
     songs, artists = (_read(spark, root, now, t) for t in ("songs", "artists"))
 
-    batch = written(star.clean_plays(delivery, ["firstName", "lastName", "gender", "level"]), "delivery")
+    add = catalog is None and PLAY_KEYS in tables
+    fields = star.STAR_FIELDS if add else ["firstName", "lastName", "gender", "level"]
+    batch = written(star.clean_plays(delivery, fields), "delivery")
     stored = spark.createDataFrame([], USERS_STATE)
     if "users" in tables:
         stored = spark.read.schema(USERS_STATE).parquet(*(f"{root}/users/rev={r}" for r in tables["users"][""]))
     tables["users"] = _write(incremental.upsert_users(stored, batch), root, "users")
 
-    reached = events
-    if catalog is None:
-        reached = events.where(incremental.sent_in(incremental.touched_months(batch)))
+    if add:
+        months = incremental.touched_months(batch)
+        plays = _unseen_plays(spark, root, tables, batch, months)
+        times = _unseen_times(spark, root, now, star.dim_time(plays), months)
     else:
-        tables |= {"time": {}, "songplays": {}}
-    plays = written(star.clean_plays(reached, star.FACT_FIELDS), "plays")
-    for table, df in {"time": star.dim_time(plays), "songplays": star.fact_songplays(plays, songs, artists)}.items():
-        tables = versions.with_partitions(tables, table, _write(df, root, table))
+        reached = events
+        if catalog is None:
+            reached = events.where(incremental.sent_in(incremental.touched_months(batch)))
+        else:
+            tables |= {"time": {}, "songplays": {}, PLAY_KEYS: {}}
+        plays = written(star.clean_plays(reached, star.FACT_FIELDS), "plays")
+        times = star.dim_time(plays)
+    put = versions.with_more if add else versions.with_partitions
+    tables = put(tables, "time", _write(times, root, "time"))
+    fact = star.fact_songplays(plays, songs, artists, by_month=True)
+    tables = put(tables, "songplays", versions.write_folders(fact, root, "songplays", LAKE_TABLES["songplays"][2]))
+    if PLAY_KEYS in tables:
+        tables = put(tables, PLAY_KEYS, versions.write_folders(plays.select(*star.EVENT_KEY), root, PLAY_KEYS, []))
     return versions.publish(spark, root, name, tables, before)
 
 
+def _unseen_plays(spark: SparkSession, root: str, tables: versions.Tables, batch: DataFrame, months: list[tuple]) -> DataFrame:
+    """Plays of ``batch`` that the version doesn't have.  Only event keys are shuffled to find them."""
+    known = spark.read.schema(PLAY_KEYS_SCHEMA).parquet(*(f"{root}/{PLAY_KEYS}/rev={r}" for r in tables[PLAY_KEYS][""]))
+    known = known.where(incremental.sent_in(months))
+    new = batch.select(*(F.col(c).alias(f"_{c}") for c in star.EVENT_KEY))
+    seen = written(known.join(new, _same_play(), "left_semi"), "seen-plays")
+    seen = seen.select(*(F.col(c).alias(f"_{c}") for c in star.EVENT_KEY))
+    return batch.join(broadcast_if_small(seen)[0], _same_play(), "left_anti")
+
+
+def _same_play():
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in star.EVENT_KEY])
+
+
+def _unseen_times(spark: SparkSession, root: str, version: Version, times: DataFrame, months: list[tuple]) -> DataFrame:
+    """Rows of ``times`` whose instants the version doesn't have."""
+    known = _read(spark, root, version, "time").where(incremental.month_filter(months))
+    known = known.select(F.col("start_time").alias("known"))
+    return times.join(known, F.col("start_time").eqNullSafe(F.col("known")), "left_anti")
+
+
 def _write(df: DataFrame, root: str, table: str) -> dict[str, list[str]]:
     parts = LAKE_TABLES[table][2]
     return versions.write_folders(df.hint("rebalance", *parts), root, table, parts)

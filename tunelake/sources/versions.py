@@ -91,12 +91,19 @@ def make_current(spark: SparkSession, root: str, name: str) -> Version:
     return publish(spark, root, name, wanted.tables, find_version(spark, root))
 
 
-def write_folders(df: DataFrame, root: str, table: str, partition_by: Sequence[str]) -> dict[str, list[str]]:
-    """Write rows to a folder of their own; returns the partitions it holds."""
+def write_folders(
+    df: DataFrame, root: str, table: str, partition_by: Sequence[str], partition: str = ""
+) -> dict[str, list[str]]:
+    """Write rows to a folder of their own; returns the partitions it holds.
+
+    Rows that are all of one ``partition``, without its columns, need no ``partition_by``."""
     rev = uuid.uuid4().hex[:12]
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{root}/{table}/rev={rev}", compression=COMPRESSION)
-    return {p: [rev] for p in partitions_of(df.sparkSession, f"{root}/{table}/rev={rev}", len(partition_by))}
+    folder = f"{root}/{table}/rev={rev}"
+    if not partition_by:
+        df.write.parquet(f"{folder}/{partition}".rstrip("/"), compression=COMPRESSION)
+        return {partition: [rev]}
+    df.write.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
+    return {p: [rev] for p in partitions_of(df.sparkSession, folder, len(partition_by))}
 
 
 def partitions_of(spark: SparkSession, folder: str, levels: int) -> list[str]:
@@ -134,6 +141,12 @@ def data_files(spark: SparkSession, root: str, version: Version, table: str) ->
     return found
 
 
+def with_more(tables: Tables, table: str, brought: Mapping[str, list[str]]) -> Tables:
+    """``tables`` with the rows of further folders added to partitions of one table."""
+    held = tables.get(table, {})
+    return tables | {table: held | {p: held.get(p, []) + revs for p, revs in brought.items()}}
+
+
 def with_partitions(tables: Tables, table: str, changed: Mapping[str, list[str]]) -> Tables:
     """``tables`` with some partitions of one table held by other folders."""
     return tables | {table: tables.get(table, {}) | dict(changed)}
