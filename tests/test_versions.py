@@ -73,6 +73,18 @@ def test_a_delivery_leaves_earlier_rows_in_their_folders(spark, published):
         assert a[table] and all(b[table][p][:len(revs)] == revs for p, revs in a[table].items())
 
 
+def test_merging_shuffles_no_rows(spark, lake_copy, monkeypatch):
+    now = manifest.find_version(spark, lake_copy)
+    twice = {p: revs * 2 for p, revs in now.tables["songplays"].items()}
+    manifest.publish(spark, lake_copy, "b", now.tables | {"songplays": twice}, now)
+    plans, write = [], manifest.write_folders
+    monkeypatch.setattr(
+        manifest, "write_folders", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *a)
+    )
+    versions.compact(spark, lake_copy)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("step", ["write_folders", "publish"])
 def test_a_stopped_publish_or_merge_changes_nothing(spark, lake_copy, monkeypatch, step):
     root = lake_copy

@@ -132,13 +132,11 @@ def compact(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> Dat
     many = [p for p, (files, _) in sizes.items() if files > wanted[p]]
     now = before
     if many:
-        rows = versions.read_version(spark, root, before, "songplays", SONGPLAYS, many)
-        share = spark.createDataFrame([(*_month(p), wanted[p]) for p in many], "y int, m int, files bigint")
-        month = F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m"))
-        # rows go to files by their own values, so a task that runs again writes the same rows
-        file = F.pmod(F.xxhash64("songplay_id", "start_time"), F.col("files")).alias("file")
-        dealt = rows.join(F.broadcast(share), month).select(*rows.columns, file).repartition("year", "month", "file")
-        merged = versions.write_folders(dealt.drop("file"), root, "songplays", ["year", "month"])
+        merged = {}
+        for p in many:
+            rows = versions.read_version(spark, root, before, "songplays", SONGPLAYS, [p]).drop("year", "month")
+            # each new file takes whole pieces of old ones, so no row is shuffled
+            merged |= versions.write_folders(rows.coalesce(wanted[p]), root, "songplays", [], p)
         now = versions.publish(
             spark, root, before.name, versions.with_partitions(before.tables, "songplays", merged), before
         )
