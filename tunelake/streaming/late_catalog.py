@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tunelake.operators import broadcast_if_small, keep_one
 from tunelake.plans import star
 from tunelake.schemas import SONG_COLUMNS
-from tunelake.session import written
+from tunelake.session import COMPRESSION, written
 from tunelake.sources import lake
 from tunelake.streaming.log_stream import batch_folder, new_plays, trigger, use_rocksdb_state
 
@@ -118,7 +118,7 @@ def start_songplays_with_catalog(
             matched = todo.withColumns(none)
         else:
             matched = star.match_plays(todo, keys)
-        matched.write.mode("overwrite").parquet(batch_folder(f"{table}/songplays", batch_id))
+        matched.write.mode("overwrite").parquet(batch_folder(f"{table}/songplays", batch_id), compression=COMPRESSION)
         lake.write_partitioned(arrived, batch_folder(f"{table}/plays", batch_id), ["bucket"], replace_all=True)
 
     w = both.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
