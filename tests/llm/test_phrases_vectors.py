@@ -65,6 +65,14 @@ def test_phrases_match_exact_counts(spark, monkeypatch, chunk):
     assert {r.n for r in got if r.lang == "en"} == {total}
 
 
+def test_only_phrases_that_can_reach_the_support_are_counted(spark):
+    places = {"often": [5] * 6, "here": [9, 0, 0, 0, 0, 0], "maybe": [10, 0, 0, 0, 0, 0], "two": [8, 5, 0, 0, 0, 0]}
+    rows = [(shard, "en", (word + ". ") * n) for word, counts in places.items() for shard, n in enumerate(counts)]
+    texts = spark.createDataFrame(rows, "shard int, lang string, text string").withColumn("text", F.encode("text", "UTF-8"))
+    # a shard in which a word isn't frequent may still hold it four times
+    assert phrases._mined(texts, (1,), 30, 6, 2).count() == 2
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 

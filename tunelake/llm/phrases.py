@@ -3,9 +3,10 @@
 Counting every phrase of a corpus moves far more rows than the frequent ones
 need.  So documents are dealt into shards, and each shard is mined for phrases
 with their share of the support: a phrase that is frequent overall is frequent
-in at least one shard.  What any shard finds is then counted over all documents,
-by its text, so the counts are exact.  Each shard is mined by many tasks, which
-exchange sorted hashes instead of rows.
+in at least one shard.  The counts of the shards that found a phrase also bound
+how often it can occur in all, and what can't reach the support is left out.  The
+rest is counted over all documents, by its text, so the counts are exact.  Each
+shard is mined by many tasks, which exchange sorted hashes instead of rows.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ _gap = byte_set(BREAKS + b" \t")
 
 SHARDS = 6
 #: Text that is hashed at once, and words that are counted at once.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 HELD_WORDS = 1 << 21
 #: Hashes that one group of the exchange counts, on average.
 GROUP_HASHES = 1 << 21
+BATCH_ROWS = 50_000
 
 PHRASE_COUNTS_SQL = r"""
 WITH piece AS (
@@ -61,19 +63,25 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text
 
 
+def _rows(batches: Iterator) -> Iterator[tuple]:
+    """The rows of ``batches``, of which few are copied out at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))
+
+
 def _chunks(batches: Iterator) -> Iterator[tuple]:
     """(shard, lang, text) with the texts of many documents joined; NULL at the end of the input."""
     waiting: dict[tuple, list[bytes]] = {}
     sizes: dict[tuple, int] = {}
-    for batch in batches:
-        for shard, lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            for part in _parts(text):
-                key = shard, lang
-                waiting.setdefault(key, []).append(part)
-                sizes[key] = sizes.get(key, 0) + len(part) + 1
-                if sizes[key] >= CHUNK_BYTES:
-                    yield *key, b"\n".join(waiting.pop(key))
-                    sizes[key] = 0
+    for shard, lang, text in _rows(batches):
+        for part in _parts(text):
+            key = shard, lang
+            waiting.setdefault(key, []).append(part)
+            sizes[key] = sizes.get(key, 0) + len(part) + 1
+            if sizes[key] >= CHUNK_BYTES:
+                yield *key, b"\n".join(waiting.pop(key))
+                sizes[key] = 0
     for key, parts in waiting.items():
         yield *key, b"\n".join(parts)
 
@@ -115,8 +123,13 @@ def _counted(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes[first], np.add.reduceat(counts[order], first, dtype=counts.dtype)
 
 
-def _mined(texts: DataFrame, sizes: tuple[int, ...], support: int, groups: int, known=None) -> DataFrame:
-    """Hashes of phrases of ``sizes`` words that some shard holds ``support`` times."""
+def _mined(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, groups: int, known=None) -> DataFrame:
+    """Hashes of phrases of ``sizes`` words that may occur ``support`` times in all shards.
+
+    Each is frequent in some shard, and a shard that didn't find it has it less
+    often than its share of the support.
+    """
+    local = -(-support // shards)
     ddl = "place int, shard int, hashes binary, counts binary"
     schema = arrow_schema(ddl)
 
@@ -156,10 +169,13 @@ def _mined(texts: DataFrame, sizes: tuple[int, ...], support: int, groups: int,
             for name, t in (("hashes", np.uint64), ("counts", np.int32))
         )
         hashes, counts = _counted(np.concatenate(hashes), np.concatenate(counts).astype(np.int64))
-        return pa.table({"hash": hashes[counts >= support].view(np.int64)})
+        found = counts >= local
+        return pa.table({"hash": hashes[found].view(np.int64), "n": counts[found]})
 
     parts = texts.select("shard", "lang", "text").mapInArrow(count, ddl)
-    return written(parts.groupBy("place", "shard").applyInArrow(frequent, "hash long"), "frequent-phrases")
+    found = parts.groupBy("place", "shard").applyInArrow(frequent, "hash long, n long")
+    most = F.sum("n") + (shards - F.count("n")) * (local - 1)
+    return written(found.groupBy("hash").agg(most.alias("most")).where(F.col("most") >= support).select("hash"), "frequent-phrases")
 
 
 def phrase_counts(texts: DataFrame, known: np.ndarray, most_words: int) -> DataFrame:
@@ -172,42 +188,48 @@ def phrase_counts(texts: DataFrame, known: np.ndarray, most_words: int) -> DataF
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
         held: dict[str, list] = {}
         totals: dict[str, int] = {}
         words = 0
 
         def out() -> Iterator:
             for lang, found in held.items():
-                seen: dict[int, str] = {}
-                hashes = []
-                for size, own, text, at in found:
-                    h, first = np.unique(own, return_index=True)
-                    for x, i in zip(h.tolist(), at[first].tolist()):
-                        if x not in seen:
-                            seen[x] = text, i, size
-                    hashes.append(own)
-                if not seen:
-                    continue
-                hashes, counts = np.unique(np.concatenate(hashes), return_counts=True)
-                rows = []
-                for x, n in zip(hashes.tolist(), counts.tolist()):
-                    (text, starts, ends), i, size = seen[x]
-                    phrase = b" ".join([text[starts[j] : ends[j]] for j in range(i, i + size)]).lower()
-                    rows.append((lang, phrase.decode("utf-8", "replace"), size, n))
-                    if len(rows) == 50_000:
-                        yield record_batch(rows, schema)
-                        rows = []
-                yield record_batch(rows, schema)
+                hashes = np.concatenate([x[1] for x in found])
+                order = np.argsort(hashes, kind="stable")
+                hashes = hashes[order]
+                firsts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+                counts = np.diff(firsts, append=len(hashes))
+                firsts = order[firsts]  # where each phrase is first met
+                del hashes, order
+                end = 0
+                for size, own, text, starts, ends in found:
+                    begin, end = end, end + len(own)
+                    here = np.flatnonzero((firsts >= begin) & (firsts < end))
+                    for at in range(0, len(here), BATCH_ROWS):
+                        part = here[at : at + BATCH_ROWS]
+                        place = firsts[part] - begin
+                        # no break lies inside a phrase, so only spaces and tabs part its words
+                        names = [
+                            b" ".join(text[i:j].split()).decode("utf-8", "replace")
+                            for i, j in zip(starts[place].tolist(), ends[place].tolist())
+                        ]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(x, t) for x, t in zip(([lang] * len(part), names, [size] * len(part), counts[part]), schema.types)],
+                            schema=schema,
+                        )
             held.clear()
 
         for _, lang, text in _chunks(batches):
             own = _Words(text, lang)
-            source = text, own.starts, own.ends
+            text = text.lower()
             for size in range(1, most_words + 1):
                 hashes, whole = own.phrases(size)
                 at = np.flatnonzero(whole & marked(hashes, shared.value)) if len(hashes) else []
                 if len(at):
-                    held.setdefault(lang, []).append((size, hashes[at], source, at))
+                    bounds = (x.astype(np.int32) for x in (own.starts[at], own.ends[at + size - 1]))
+                    held.setdefault(lang, []).append((size, hashes[at], text, *bounds))
             words += len(own.starts)
             totals[lang] = totals.get(lang, 0) + len(own.starts)
             if words >= HELD_WORDS // 2:  # their text is held too
@@ -280,12 +302,11 @@ def find_phrases(
     )
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(1, int(total // (4 * shards * GROUP_HASHES)))
-    local = -(-support // shards)
-    short = _mined(texts, (1, 2), local, groups)
+    short = _mined(texts, (1, 2), support, shards, groups)
     known = bit_map(short, "hash")
     if most_words > 2:
         shared = docs.sparkSession.sparkContext.broadcast(known)
-        long = _mined(texts, tuple(range(3, most_words + 1)), local, groups, shared)
+        long = _mined(texts, tuple(range(3, most_words + 1)), support, shards, groups, shared)
         known = bit_map(short.unionByName(long), "hash")
     frequent = (F.col("a") >= support) | (F.col("words") == 0)
     counts = written(phrase_counts(texts, known, most_words).where(frequent), "phrase-counts")
