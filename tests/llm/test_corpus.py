@@ -98,6 +98,17 @@ def test_verdicts_of_a_rare_language_ignore_other_documents(spark, limit):
     assert got.count() == 20013
 
 
+def test_references_count_characters_and_words(spark):
+    rows = [("en", "Ab cd, cd\t\n12 é#"), ("en", "cd"), ("xx", " \n"), (None, "")]
+    got = language_fit.language_references(spark.createDataFrame(rows, "lang string, text string"), common_words=1)
+    found = {r.lang: (r.chars, r.common, r.word_counts) for r in got.collect()}
+    assert found == {
+        "en": ([7.0, 1.0, 5.0, 1.0, 1.0, 2.0, 1.0], ["cd"], [2.0, 4.0]),
+        "xx": ([0.0, 0.0, 2.0, 0.0, 0.0, 0.0, 0.0], [], [0.0]),
+        None: ([0.0] * 7, [], [0.0]),
+    }
+
+
 def test_a_document_is_not_its_own_reference(spark):
     rows = [(i, " ".join(words(i, 300)), "en", "a", 1) for i in range(40)]
     rows.append((98, " ".join(f"αβγδ{i} εζηθ{i} ικλ12 μνξο7" for i in range(10, 50)), "el", "a", 1))

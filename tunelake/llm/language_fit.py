@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.tables import SPACES, UPPER, packed, unpacked
+from tunelake.llm.tables import SPACES, packed, unpacked
 from tunelake.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 from tunelake.session import written
 
@@ -22,7 +22,7 @@ from tunelake.session import written
 GAP = r"[ \t-\r]+"
 #: Character classes whose shares are compared: small letters, capitals, gaps and
 #: marks, then other letters and digits; all other characters form one more.
-LISTED = ["abcdefghijklmnopqrstuvwxyz", UPPER, SPACES, ".,;:!?'\"()-"]
+LISTED = ["[a-z]+", "[A-Z]+", GAP, "[.,;:!?'\"()-]+"]
 PATTERNS = [r"[\p{L}\p{M}]", r"\p{N}"]
 SYMBOLS = "[#*$%&|<>]"
 #: Parts in which a language's documents meet its reference where references are too many to broadcast.
@@ -131,7 +131,7 @@ def class_counts(text: Column) -> Column:
     def count(rest: Column, listed: list[str], found: list[Column]) -> Column:
         if listed:
             return with_value(
-                F.translate(rest, listed[0], ""),
+                F.regexp_replace(rest, listed[0], ""),
                 lambda t: count(t, listed[1:], [*found, F.char_length(rest) - F.char_length(t)]),
             )
         others = F.array(*[F.regexp_count(rest, F.lit(p)) for p in PATTERNS])
@@ -144,6 +144,7 @@ def class_counts(text: Column) -> Column:
 
 
 N_CLASSES = len(LISTED) + len(PATTERNS) + 1
+GAPS = LISTED.index(GAP)
 
 
 def total(counts: Column) -> Column:
@@ -177,17 +178,19 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     ``docs`` holds ``lang`` and ``text``; a NULL language is one of its own.
     Every language has a row, however few its documents are.
     """
-    counts = docs.select("lang", class_counts(F.col("text")).alias("c"), F.size(words(F.col("text"))).alias("n"))
+    counts = docs.select("lang", class_counts(F.col("text")).alias("c"))
     totals = counts.groupBy("lang").agg(
         F.array(*[F.sum(F.col("c")[i]).cast("double") for i in range(N_CLASSES)]).alias("chars"),
-        F.sum("n").cast("double").alias("words"),
     )
     totals = written(totals, "language-totals")
     every = totals.agg(*[F.sum(F.col("chars")[i]) for i in range(N_CLASSES)]).first()
     frequent = (
         docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang")
-        .agg(F.call_function("approx_top_k", "word", F.lit(common_words), F.lit(10_000)).alias("top"))
+        .agg(
+            F.call_function("approx_top_k", "word", F.lit(common_words), F.lit(10_000)).alias("top"),
+            F.count("*").cast("double").alias("words"),
+        )
     )
     found = totals.alias("t").join(frequent.alias("f"), F.col("t.lang").eqNullSafe(F.col("f.lang")), "left")
     top = F.coalesce("top", F.expr("CAST(array() AS ARRAY<STRUCT<item: STRING, count: BIGINT>>)"))
@@ -196,7 +199,7 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
         "chars",
         F.transform(top, lambda x: x["item"]).alias("common"),
         F.transform(top, lambda x: x["count"].cast("double")).alias("counts"),
-        "words",
+        F.coalesce("words", F.lit(0.0)).alias("words"),
     )
     rest = F.greatest(F.col("words") - total(F.col("counts")), F.lit(0.0))
     return found.select(
@@ -246,7 +249,7 @@ def judge_documents(
         return with_value(
             F.filter(w, lambda x: F.array_contains(common, x)),
             lambda c: F.array_append(
-                F.transform(common, lambda x: F.size(F.filter(c, lambda y: y == x))), F.size(w) - F.size(c)
+                F.transform(common, lambda x: F.size(c) - F.size(F.array_remove(c, x))), F.size(w) - F.size(c)
             ),
         )
 
@@ -262,7 +265,7 @@ def judge_documents(
             apart = F.when(known, distance(own, rest)).otherwise(
                 distance(any_letters(own), any_letters(others(F.col("all_chars"), own)))
             )
-            return F.struct(c[N_CLASSES].alias("symbols"), apart.alias("apart"))
+            return F.struct(c[N_CLASSES].alias("symbols"), c[GAPS].alias("gaps"), apart.alias("apart"))
 
         def all_of(c: Column) -> Column:
             def from_words(n: Column) -> Column:
@@ -273,7 +276,7 @@ def judge_documents(
 
             return F.struct(
                 F.size(w).cast("long").alias("n_words"),
-                F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+                (F.char_length(text) - c["gaps"]).cast("long").alias("word_chars"),
                 c["symbols"].cast("long").alias("n_symbols"),
                 repeated_lines(text).cast("long").alias("n_dup_lines"),
                 repeated_words(w).cast("long").alias("n_repeat_words"),
